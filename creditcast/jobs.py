@@ -251,3 +251,90 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
     """The 185-column training and scoring table, stored partitioned by month."""
     table = training_table(read_sources(spark, root), CFG)
     return store_run_table(spark, table, "training_table", ["month"])
+
+
+# ---------------------------------------------------------------- behaviour and profiles
+
+
+def category_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Summed quantity per user, month and product category, untrimmed."""
+    from creditcast.operators.behaviour import category_quantities as _cq
+
+    return _cq(read_table(spark, root, "purchases"), CFG)
+
+
+def category_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Product categories bought (positive summed quantity) per user-month."""
+    from creditcast.operators.behaviour import category_breadth as _cb
+
+    return _cb(read_table(spark, root, "users"), read_table(spark, root, "purchases"), CFG)
+
+
+def click_page_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per user, month, page and page parameter."""
+    from creditcast.operators.behaviour import click_page_counts as _cp
+
+    return _cp(read_table(spark, root, "click_log"), CFG)
+
+
+def weekday_loan_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Borrowed amount and loan count per weekday for every user-month."""
+    from creditcast.operators.behaviour import weekday_loan_profile as _wp
+
+    return _wp(read_table(spark, root, "users"), read_table(spark, root, "loans"), CFG)
+
+
+def loan_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """How often each instalment count occurs, most frequent first."""
+    from creditcast.operators.behaviour import loan_term_frequencies as _tf
+
+    return _tf(read_table(spark, root, "loans"))
+
+
+def click_item_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Every page id x page parameter pair with a stable index and a seen flag."""
+    from creditcast.operators.behaviour import click_item_vocabulary as _cv
+
+    return _cv(read_table(spark, root, "click_log"))
+
+
+def enriched_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Every loan with its borrower's attributes and days since activation."""
+    from creditcast.operators.enrich import enrich_loans
+
+    return enrich_loans(read_table(spark, root, "loans"), read_table(spark, root, "users"), CFG)
+
+
+def audit_user_history(spark: SparkSession, root: str, uid: int | None = None) -> DataFrame:
+    """One user's loan rows, parsed and decoded, for checking features by hand.
+
+    Without ``uid`` the user with the most loan rows (smallest uid on ties) is shown.
+    """
+    from creditcast.operators.enrich import user_loan_history
+
+    loans = read_table(spark, root, "loans")
+    if uid is None:
+        top = loans.groupBy("uid").count().orderBy(F.desc("count"), "uid").first()
+        uid = top["uid"]
+    return user_loan_history(loans, uid, CFG)
+
+
+def conditional_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly loan sums and counts per user, decoded as the alternative profile does."""
+    from creditcast.plans.profile import conditional_month_totals as _cmt
+
+    return _cmt(read_table(spark, root, "loans"), CFG)
+
+
+def build_user_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per user with monthly purchase, loan and click measures, stored."""
+    from creditcast.plans.profile import user_profile
+
+    return store_run_table(spark, user_profile(read_sources(spark, root), CFG), "user_profile")
+
+
+def build_funnel_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The alternative profile with its original decoding and nested joins."""
+    from creditcast.plans.profile import funnel_profile
+
+    return funnel_profile(read_sources(spark, root), CFG)
