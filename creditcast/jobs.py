@@ -338,3 +338,145 @@ def build_funnel_profile(spark: SparkSession, root: str) -> DataFrame:
     from creditcast.plans.profile import funnel_profile
 
     return funnel_profile(read_sources(spark, root), CFG)
+
+
+# ---------------------------------------------------------------- stored predictions
+
+
+def _scores_and_sources(spark: SparkSession, root: str):
+    return read_table(spark, root, "model_scores"), read_sources(spark, root)
+
+
+def cv_rmse_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of per-fold log-scale RMSEs of each model's out-of-fold predictions."""
+    from creditcast.plans.evaluation import cv_rmse, out_of_fold
+
+    scores, src = _scores_and_sources(spark, root)
+    return cv_rmse(out_of_fold(scores, src, CFG))
+
+
+def thresholded_cv_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """CV RMSE after zeroing predictions at or below 2 on the log scale."""
+    from creditcast.plans.evaluation import out_of_fold, thresholded_cv_rmse as _t
+
+    scores, src = _scores_and_sources(spark, root)
+    return _t(out_of_fold(scores, src, CFG), CFG.small_prediction_threshold)
+
+
+def absolute_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Each out-of-fold prediction with the truth and the absolute error."""
+    from creditcast.plans.evaluation import absolute_errors as _ae
+    from creditcast.plans.evaluation import out_of_fold
+
+    scores, src = _scores_and_sources(spark, root)
+    return _ae(out_of_fold(scores, src, CFG, keep_null=True))
+
+
+def prediction_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-bin histograms of predictions, truths and absolute errors per model."""
+    from creditcast.plans.evaluation import out_of_fold, prediction_histograms as _ph
+
+    scores, src = _scores_and_sources(spark, root)
+    return _ph(out_of_fold(scores, src, CFG))
+
+
+def clip_negative_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Scored-month predictions with negatives set to 0."""
+    from creditcast.plans.ensemble import clip_negative, scored_month
+
+    return clip_negative(scored_month(read_table(spark, root, "model_scores"), CFG))
+
+
+def submission_sorted_by_target(spark: SparkSession, root: str) -> DataFrame:
+    """Scored-month predictions numbered per model from lowest target."""
+    from creditcast.plans.ensemble import scored_month, sorted_positions
+
+    return sorted_positions(scored_month(read_table(spark, root, "model_scores"), CFG), CFG)
+
+
+def missing_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Users lacking a usable scored-month prediction from a model."""
+    from creditcast.plans.ensemble import missing_predictions as _mp
+
+    return _mp(read_table(spark, root, "model_scores"), read_table(spark, root, "users"), CFG)
+
+
+BLEND_WEIGHTS = {"m_leafwise": 0.2, "m_boost_a": 0.8}
+
+
+def blend_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """0.2 x m_leafwise + 0.8 x m_boost_a per user, clipped, written as headed CSV."""
+    from creditcast.plans.ensemble import blend, scored_month
+    from creditcast.sources.predictions import run_id, write_predictions
+    from creditcast.sources.workspace import new_run_dir
+
+    out = blend(scored_month(read_table(spark, root, "model_scores"), CFG), BLEND_WEIGHTS)
+    path = write_predictions(out, new_run_dir(spark, "blend"), "blend", run_id())
+    return spark.read.schema("uid BIGINT, target DOUBLE").option("header", True).csv(path)
+
+
+def export_model_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Every model's scored-month predictions written and read back, one headed CSV per model."""
+    from creditcast.plans.ensemble import scored_month
+    from creditcast.sources.predictions import export_submissions
+
+    return export_submissions(spark, scored_month(read_table(spark, root, "model_scores"), CFG))
+
+
+def model_agreement_mic(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal information coefficient between every ordered pair of models."""
+    from creditcast.plans.ensemble import mic_matrix, scored_month
+
+    return mic_matrix(scored_month(read_table(spark, root, "model_scores"), CFG), cfg=CFG)
+
+
+# ---------------------------------------------------------------- folds and encodings
+
+
+def _training_rows(spark: SparkSession, root: str) -> DataFrame:
+    from creditcast.operators.panel import month_spine
+
+    users = read_table(spark, root, "users").select("uid")
+    return month_spine(users, CFG).where(F.col("month").isin(CFG.training_months))
+
+
+def contiguous_fold_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Ten contiguous folds of training user-months in (month, uid) order."""
+    from creditcast.operators.folds import contiguous_folds
+
+    return contiguous_folds(_training_rows(spark, root), 10, CFG)
+
+
+def shuffled_fold_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Ten balanced folds from a seeded hash of each training user-month."""
+    from creditcast.operators.folds import shuffled_folds
+
+    return shuffled_folds(_training_rows(spark, root), 10, CFG.seed, CFG)
+
+
+def _labelled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Training user-months with y = log5(next month's borrowing + 1)."""
+    from creditcast.functions import log_target
+
+    panel = next_month_target(loan_panel(read_sources(spark, root), CFG))
+    return panel.where(F.col("month").isin(CFG.training_months)).withColumn(
+        "y", log_target("target", CFG.amount_base)
+    )
+
+
+def age_target_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Age band encoded by the smoothed mean next-month borrowing."""
+    from creditcast.operators.encoding import target_encode
+
+    rows = _labelled_rows(spark, root)
+    ages = read_table(spark, root, "users").select(F.coalesce("age", F.lit(0)).alias("age"))
+    enc = target_encode(rows, "age", "y", categories=ages)
+    return enc.select("age", "n_rows", F.col("age_mean"))
+
+
+def noisy_feature(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly borrowing multiplied by (1 + 0.01 z), z a key-derived standard normal."""
+    from creditcast.operators.encoding import add_noise
+
+    panel = loan_panel(read_sources(spark, root), CFG).select("uid", "month", "loan_amount")
+    return add_noise(panel, "loan_amount", 0.01, ["uid", "month"], CFG.seed)
