@@ -480,3 +480,30 @@ def noisy_feature(spark: SparkSession, root: str) -> DataFrame:
 
     panel = loan_panel(read_sources(spark, root), CFG).select("uid", "month", "loan_amount")
     return add_noise(panel, "loan_amount", 0.01, ["uid", "month"], CFG.seed)
+
+
+# ---------------------------------------------------------------- component blocks
+
+
+def build_category_svd_block(spark: SparkSession, root: str) -> DataFrame:
+    """Three purchase-category components and the count of categories bought."""
+    from creditcast.plans.blocks import category_block, store_split
+
+    block = category_block(read_table(spark, root, "users"), read_table(spark, root, "purchases"), 3, CFG)
+    return store_split(spark, block, "category_svd_block", CFG)
+
+
+def build_click_svd_block(spark: SparkSession, root: str) -> DataFrame:
+    """Three components of clicks per page and page parameter."""
+    from creditcast.plans.blocks import click_block, store_split
+
+    block = click_block(read_table(spark, root, "users"), read_table(spark, root, "click_log"), 3, CFG)
+    return store_split(spark, block, "click_svd_block", CFG)
+
+
+def build_weekday_svd_block(spark: SparkSession, root: str) -> DataFrame:
+    """Three weekday-borrowing components plus next month's workdays and weekends."""
+    from creditcast.plans.blocks import store_split, weekday_block
+
+    block = weekday_block(read_table(spark, root, "users"), read_table(spark, root, "loans"), 3, CFG)
+    return store_split(spark, block, "weekday_svd_block", CFG)

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditcast.config import CreditConfig, DEFAULT
-from creditcast.operators.cohorts import COHORTS, TRAINING_COHORTS, cohort_deviation, cohort_feature_columns
+from creditcast.operators.cohorts import (
+    COHORT_MEASURES,
+    COHORTS,
+    TRAINING_COHORTS,
+    cohort_feature_columns,
+    cohort_statistics,
+    deviation_columns,
+    join_on_cohort,
+)
 from creditcast.operators.history import (
     PERIOD_TOTALS,
     backfill_values,
@@ -25,6 +33,7 @@ from creditcast.operators.panel import MEASURES, activity_panel
 from creditcast.operators.ratios import RATIOS, ratio_features
 from creditcast.operators.repayment import monthly_repayments
 from creditcast.sources.tables import Sources
+from creditcast.sources.workspace import materialize
 
 USER_COLUMNS = ["uid", "age", "sex", "active_date", "limit"]
 ACTIVATION_COLUMNS = ["active_month", "active_year", "active_day_of_week"]
@@ -79,14 +88,24 @@ TRAINING_COLUMNS = (
 
 
 def add_cohorts(panel: DataFrame, cohorts=TRAINING_COHORTS) -> DataFrame:
+    """Adds the columns of several cohort kinds.
+
+    Every cohort's statistics are aggregated from ``panel`` itself (not from
+    the result of the previous join), so the plan reads the panel once per
+    cohort instead of doubling with each join; materialise ``panel`` first.
+    """
+    out = panel
+    dev_cols = {}
     for name in cohorts:
         keys, tag = COHORTS[name]
-        panel = cohort_deviation(panel, keys, tag)
-    return panel
+        out = join_on_cohort(out, cohort_statistics(panel, keys, COHORT_MEASURES, tag), keys)
+        dev_cols.update(deviation_columns(COHORT_MEASURES, tag))
+    return out.withColumns(dev_cols)
 
 
 def training_table(src: Sources, cfg: CreditConfig = DEFAULT, ever_mode: str = "running") -> DataFrame:
     """All user-months (training months and the scored month) with 184 feature,
     label and key columns plus ``month``. ``target`` is in decoded units and
     NULL in the scored month."""
-    return add_cohorts(history_panel(src, cfg, ever_mode)).select(*TRAINING_COLUMNS)
+    base = materialize(history_panel(src, cfg, ever_mode))
+    return add_cohorts(base).select(*TRAINING_COLUMNS)

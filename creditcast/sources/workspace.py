@@ -39,3 +39,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` (nothing is created until written)."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return it.
+
+    Later stages read the checkpointed files instead of recomputing the
+    lineage, which also bounds the work lost to a failed executor.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
