@@ -507,3 +507,143 @@ def build_weekday_svd_block(spark: SparkSession, root: str) -> DataFrame:
 
     block = weekday_block(read_table(spark, root, "users"), read_table(spark, root, "loans"), 3, CFG)
     return store_split(spark, block, "weekday_svd_block", CFG)
+
+
+# ---------------------------------------------------------------- models
+
+
+def _report_folds(spark: SparkSession, run: str, report: DataFrame) -> None:
+    """Store the per-fold RMSE table and its means next to the predictions."""
+    report.write.mode("errorifexists").parquet(f"{run}/fold_rmse")
+    report.agg(
+        F.avg("rmse").alias("cv_rmse"), F.avg("mean_rmse").alias("mean_predictor_rmse")
+    ).write.mode("errorifexists").parquet(f"{run}/cv_rmse")
+
+
+def _forecast(spark: SparkSession, root: str, name: str, result) -> DataFrame:
+    from creditcast.sources.predictions import run_id, write_predictions
+    from creditcast.sources.workspace import new_run_dir
+
+    run = new_run_dir(spark, name)
+    _report_folds(spark, run, result.fold_report)
+    path = write_predictions(result.predictions, run, name, run_id())
+    return spark.read.schema("uid BIGINT, target DOUBLE").option("header", True).csv(path)
+
+
+def forecast_gbt_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Ten contiguous-fold gradient-boosted tree models, predictions averaged."""
+    from creditcast.plans.models import fixed_fold_cv, gbt_estimator, prepare
+
+    data = prepare(read_sources(spark, root), "fixed_folds", "contiguous", 10, CFG)
+    return _forecast(spark, root, "gbt_cv", fixed_fold_cv(data, lambda: gbt_estimator(CFG.seed), 10))
+
+
+def forecast_random_forest_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Ten contiguous-fold random forests, predictions averaged."""
+    from creditcast.plans.models import fixed_fold_cv, forest_estimator, prepare
+
+    data = prepare(read_sources(spark, root), "fixed_folds", "contiguous", 10, CFG)
+    return _forecast(spark, root, "random_forest_cv", fixed_fold_cv(data, lambda: forest_estimator(CFG.seed), 10))
+
+
+_EARLY_STOPPED: dict = {}
+
+
+def early_stopped_models(spark: SparkSession, root: str):
+    """The ten shuffled-fold early-stopped boosting fits of ``root`` (fitted once per session)."""
+    from creditcast.plans.models import EarlyStopping, early_stopped_cv, prepare
+
+    key = (id(spark), root)
+    if key not in _EARLY_STOPPED:
+        data = prepare(read_sources(spark, root), "early_stopped", "shuffled", 10, CFG)
+        _EARLY_STOPPED[key] = early_stopped_cv(data, 10, EarlyStopping(), CFG.seed)
+    return _EARLY_STOPPED[key]
+
+
+def forecast_early_stopped_boost(spark: SparkSession, root: str) -> DataFrame:
+    """Ten shuffled-fold early-stopped boosted models, averaged and clipped at 0;
+    fold RMSEs and split-count importances are stored with the predictions."""
+    from creditcast.plans.models import split_importance
+    from creditcast.sources.workspace import new_run_dir
+
+    result = early_stopped_models(spark, root)
+    out = _forecast(spark, root, "early_stopped_boost", result)
+    imp = split_importance(spark, result.models, result.features, new_run_dir(spark, "early_stopped_models"))
+    imp.write.parquet(new_run_dir(spark, "split_feature_importance"))
+    return out
+
+
+def split_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature's share of splits in the early-stopped fold models, summed over folds."""
+    from creditcast.plans.models import split_importance
+    from creditcast.sources.workspace import new_run_dir
+
+    result = early_stopped_models(spark, root)
+    return split_importance(spark, result.models, result.features, new_run_dir(spark, "early_stopped_models"))
+
+
+def early_stopping_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold: best round, its validation RMSE and the rounds the patience rule fits."""
+    return early_stopped_models(spark, root).rounds
+
+
+def grid_search_boost(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold MSE of eight regularisation settings; the best is refitted and
+    its scored-month predictions written."""
+    from creditcast.plans.models import grid_search, prepare
+    from creditcast.sources.predictions import run_id, write_predictions
+    from creditcast.sources.workspace import new_run_dir
+
+    data = prepare(read_sources(spark, root), "grid", "shuffled", 5, CFG)
+    report, best = grid_search(data, 5, CFG.seed)
+    preds = best.transform(data.score).select("uid", F.col("prediction").alias("target"))
+    write_predictions(preds, new_run_dir(spark, "grid_search_boost"), "grid_best", run_id())
+    return report
+
+
+def assemble_model_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training table + category, click and weekday blocks, pruned for the
+    fixed-fold models, missing values 0, one feature vector per user-month."""
+    from creditcast.plans.features import PRESETS, assemble, model_table, select_features
+
+    table = model_table(read_sources(spark, root), PRESETS["fixed_folds"].blocks, CFG)
+    feats = select_features(table, PRESETS["fixed_folds"], CFG)
+    return assemble(table, feats).select("uid", "month", "label", "features")
+
+
+def constant_feature_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every numeric training-table feature with its training-month range and
+    whether it is constant there (and so dropped before modelling)."""
+    from creditcast.plans.features import NOT_FEATURES
+
+    table = training_table(read_sources(spark, root), CFG)
+    numeric = {"int", "bigint", "double"}
+    cols = [f.name for f in table.schema.fields if f.name not in NOT_FEATURES and f.dataType.simpleString() in numeric]
+    train = table.where(F.col("month").isin(CFG.training_months))
+    stats = train.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])
+        ).alias("s")
+    ).select("s.*")
+    return stats.groupBy("feature").agg(
+        F.min("v").alias("min_value"), F.max("v").alias("max_value")
+    ).withColumn(
+        "constant", F.col("min_value").isNull() | (F.col("min_value") == F.col("max_value"))
+    )
+
+
+def build_all_feature_svd_block(spark: SparkSession, root: str) -> DataFrame:
+    """Two components of every numeric training-table feature (constant ones,
+    period totals and the deny-list excluded), stored by split."""
+    from creditcast.plans.blocks import all_feature_block, store_split
+    from creditcast.plans.features import PRESETS, select_features
+
+    table = materialize_training(spark, root)
+    feats = select_features(table, PRESETS["all_feature"], CFG)
+    return store_split(spark, all_feature_block(table, feats, 2), "all_feature_svd_block", CFG)
+
+
+def materialize_training(spark: SparkSession, root: str) -> DataFrame:
+    from creditcast.sources.workspace import materialize
+
+    return materialize(training_table(read_sources(spark, root), CFG))

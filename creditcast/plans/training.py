@@ -53,16 +53,25 @@ FLAG_COLUMNS = ["limit_get_promoted", "limit_get_promoted_ever"]
 CUM_COLUMNS = [f"{x}_cum" for x in MEASURES]
 
 
-def history_panel(src: Sources, cfg: CreditConfig = DEFAULT, ever_mode: str = "running") -> DataFrame:
+def history_panel(
+    src: Sources, cfg: CreditConfig = DEFAULT, ever_mode: str = "running", look_ahead: bool = True
+) -> DataFrame:
     """Panel with repayments, running totals (first month backfilled), flags,
-    tenure, period totals, label and ratios: every non-cohort feature."""
+    tenure, period totals, label and ratios: every non-cohort feature.
+
+    With ``look_ahead=False`` the first month's running totals stay 0 instead
+    of borrowing later months' values, so no feature depends on a later month.
+    """
     panel = activity_panel(src, cfg, with_loan_stats=True)
     pay = monthly_repayments(src.loans, cfg)
     panel = panel.join(pay, ["uid", "month"], "left").withColumns(
         {c: F.coalesce(c, F.lit(0.0)) for c in REPAYMENT_COLUMNS}
     )
     panel = prior_totals(panel)
-    panel = panel.withColumns(backfill_values(MEASURES, cfg))
+    if look_ahead:
+        panel = panel.withColumns(backfill_values(MEASURES, cfg))
+    else:
+        panel = panel.withColumns({f"{x}_cum": F.col(f"{x}_cum").cast("double") for x in MEASURES})
     panel = limit_flags(panel, cfg)
     if ever_mode == "first_month":
         panel = panel.withColumn("limit_get_promoted_ever", F.col("ever_first_month"))
@@ -103,9 +112,11 @@ def add_cohorts(panel: DataFrame, cohorts=TRAINING_COHORTS) -> DataFrame:
     return out.withColumns(dev_cols)
 
 
-def training_table(src: Sources, cfg: CreditConfig = DEFAULT, ever_mode: str = "running") -> DataFrame:
+def training_table(
+    src: Sources, cfg: CreditConfig = DEFAULT, ever_mode: str = "running", look_ahead: bool = True
+) -> DataFrame:
     """All user-months (training months and the scored month) with 184 feature,
     label and key columns plus ``month``. ``target`` is in decoded units and
     NULL in the scored month."""
-    base = materialize(history_panel(src, cfg, ever_mode))
+    base = materialize(history_panel(src, cfg, ever_mode, look_ahead))
     return add_cohorts(base).select(*TRAINING_COLUMNS)
