@@ -699,3 +699,14 @@ def monthly_activity_merge(spark: SparkSession, root: str) -> DataFrame:
     from creditcast.streaming.merge import merge_monthly_activity
 
     return merge_monthly_activity(spark, read_sources(spark, root), f"{new_run_dir(spark, 'monthly_activity')}/table", CFG)
+
+
+def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing each check per source; unusable rows written to a quarantine table."""
+    from creditcast.sources.quality import quality_report
+    from creditcast.sources.workspace import new_run_dir
+
+    report, quarantine = quality_report(read_sources(spark, root), CFG)
+    run = new_run_dir(spark, "source_quality")
+    quarantine.write.mode("errorifexists").partitionBy("source").parquet(f"{run}/quarantine")
+    return report
