@@ -710,3 +710,11 @@ def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "source_quality")
     quarantine.write.mode("errorifexists").partitionBy("source").parquet(f"{run}/quarantine")
     return report
+
+
+def month_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The stored wide user profile read back as one row per user and month."""
+    from creditcast.plans.profile import PROFILE_MEASURES, month_snapshots as _snapshots, user_profile
+
+    wide = store_run_table(spark, user_profile(read_sources(spark, root), CFG), "user_profile")
+    return _snapshots(wide, ["uid", "age", "sex", "active_date", "limit"], PROFILE_MEASURES, CFG)

@@ -139,3 +139,29 @@ def funnel_profile(src: Sources, cfg: CreditConfig = DEFAULT) -> DataFrame:
     users = src.users.select("uid", "age", "sex", "active_date", F.pow(base, "limit").alias("limit"))
     inner = buys.join(clicks.join(loans, "uid", "left"), "uid", "left")
     return users.join(inner, "uid", "left")
+
+
+PROFILE_MEASURES = [
+    "consume_amount",
+    "consume_count",
+    "loan_amount",
+    "loan_count",
+    "plannum",
+    "pln",
+    "loan_amount_median",
+    "plannum_median",
+    "click_count",
+]
+
+
+def month_snapshots(wide: DataFrame, static: list[str], measures: list[str], cfg: CreditConfig = DEFAULT) -> DataFrame:
+    """Wide {m}_{measure} columns back to one row per user and month.
+
+    Each wide row becomes one row per month through ``inline`` of an array of
+    structs: a narrow operation, no shuffle.
+    """
+    structs = [
+        F.struct(F.lit(m).alias("month"), *[F.col(f"`{m.month}_{x}`").alias(x) for x in measures])
+        for m in cfg.months()
+    ]
+    return wide.select(*static, F.inline(F.array(*structs))).select("uid", "month", *[c for c in static if c != "uid"], *measures)
