@@ -30,8 +30,9 @@ class CreditConfig:
     small_prediction_threshold: float = 2.0
     # Upper bound on rows of a table that may be broadcast to every task.
     broadcast_max_rows: int = 2_000_000
-    # Target rows per range bucket in distributed ranking.
-    rows_per_rank_bucket: int = 200_000
+    # Range buckets per group in distributed ranking; None = shuffle partitions.
+    rank_buckets: int | None = None
+    max_rank_buckets: int = 4096
     seed: int = 42
 
     @property

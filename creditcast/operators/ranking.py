@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 from creditcast.config import CreditConfig, DEFAULT
 
 
+def _bucket_count(df: DataFrame, cfg: CreditConfig) -> int:
+    """Range buckets per group: the session's shuffle parallelism, so each
+    bucket is about one task's share however large the group grows."""
+    if cfg.rank_buckets:
+        return max(1, min(cfg.max_rank_buckets, cfg.rank_buckets))
+    try:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        parts = 1
+    return max(1, min(cfg.max_rank_buckets, parts))
+
+
 def value_positions(
     df: DataFrame,
     group_cols: list[str],
@@ -34,8 +46,7 @@ def value_positions(
         .groupBy(*group_cols, "_value", "_key")
         .agg(F.count(F.lit(1)).alias("n_ties"))
     )
-    distinct_values = counts.count()
-    n_buckets = max(1, min(4096, distinct_values // max(1, cfg.rows_per_rank_bucket)))
+    n_buckets = _bucket_count(df, cfg)
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = counts.groupBy(*group_cols).agg(

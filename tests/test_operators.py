@@ -104,7 +104,7 @@ def test_ranks_are_exact_across_many_buckets(spark):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 50, 3000).astype(float)
     df = spark.createDataFrame([(i, 1, float(v)) for i, v in enumerate(vals)], "uid INT, m INT, x DOUBLE")
-    small = CreditConfig(rows_per_rank_bucket=5)
+    small = CreditConfig(rank_buckets=37)
     got = {r["uid"]: r["x_rank"] for r in rank_columns(df, ["uid", "m"], "m", ["x"], small).collect()}
     expected = [float((vals > v).sum()) + ((vals == v).sum() + 1) / 2 for v in vals]
     assert all(abs(got[i] - expected[i]) < 1e-9 for i in range(len(vals)))
