@@ -33,6 +33,8 @@ class CreditConfig:
     # Range buckets per group in distributed ranking; None = shuffle partitions.
     rank_buckets: int | None = None
     max_rank_buckets: int = 4096
+    # Groups with fewer distinct values than this are ranked in one bucket.
+    rank_split_min_values: int = 50_000
     seed: int = 42
 
     @property

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditcast.operators.ranking import exact_group_medians, join_null_safe
+from creditcast.sources.workspace import materialize
+
 COHORT_MEASURES = (
     "consume_amount_cum",
     "loan_amount_cum",
@@ -47,18 +50,77 @@ def cohort_statistics(
     approx_median: bool = False,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """(month, *keys) -> avg_{tag}{x}, median_{tag}{x} [, min_{tag}{x}, max_{tag}{x}]."""
+    """(month, *keys) -> avg_{tag}{x}, median_{tag}{x} [, min_{tag}{x}, max_{tag}{x}].
+
+    Means and extremes come from one partial aggregate. Exact medians come
+    from ``exact_group_medians``, which never holds a whole cohort in one
+    task; ``approx_median`` uses a ``percentile_approx`` sketch instead.
+    """
     aggs = []
     for x in measures:
         aggs.append(F.avg(x).alias(f"avg_{tag}{x}"))
         if approx_median:
             aggs.append(F.percentile_approx(x, 0.5, accuracy).cast("double").alias(f"median_{tag}{x}"))
-        else:
-            aggs.append(F.median(x).alias(f"median_{tag}{x}"))
         if extremes:
             aggs.append(F.min(x).alias(f"min_{tag}{x}"))
             aggs.append(F.max(x).alias(f"max_{tag}{x}"))
-    return panel.groupBy("month", *keys).agg(*aggs)
+    group = ["month", *keys]
+    stats = panel.groupBy(*group).agg(*aggs)
+    if approx_median:
+        return stats
+    medians = exact_group_medians(panel, group, list(measures)).withColumnsRenamed(
+        {f"median_{x}": f"median_{tag}{x}" for x in measures}
+    )
+    return join_null_safe(stats, medians, group, "left")
+
+
+def _cohort_key(keys) -> F.Column:
+    """One text key per cohort: NULL values stay distinguishable and equal to each other."""
+    return F.to_json(F.struct(*[F.col(k) for k in keys]))
+
+
+def many_cohort_statistics(panel: DataFrame, cohorts: dict, measures=COHORT_MEASURES) -> DataFrame:
+    """Mean and exact median of every measure for several cohort kinds at once.
+
+    ``cohorts`` maps a name to its key columns. The panel is unpivoted once
+    into (cohort name, cohort key, month, measure, value) rows, so one
+    aggregate and one distributed median pass serve every cohort kind.
+    Returns (cohort, cohort_key, month, measure, mean, median).
+    """
+    items = [
+        F.struct(
+            F.lit(name).alias("cohort"),
+            _cohort_key(keys).alias("cohort_key"),
+            F.lit(x).alias("measure"),
+            F.col(x).cast("double").alias("value"),
+        )
+        for name, keys in cohorts.items()
+        for x in measures
+    ]
+    long = panel.select("month", F.explode(F.array(*items)).alias("_s")).select("month", "_s.*")
+    group = ["cohort", "cohort_key", "month", "measure"]
+    means = long.groupBy(*group).agg(F.avg("value").alias("mean"))
+    medians = exact_group_medians(long, group, ["value"]).withColumnRenamed("median_value", "median")
+    return join_null_safe(means, medians, group, "left")
+
+
+def attach_cohort_statistics(panel: DataFrame, stats: DataFrame, cohorts: dict, tags: dict, measures=COHORT_MEASURES) -> DataFrame:
+    """Join each cohort kind's statistics back as avg_{tag}{x} and median_{tag}{x}."""
+    out = panel
+    for name, keys in cohorts.items():
+        tag = tags[name]
+        wide = (
+            stats.where(F.col("cohort") == name)
+            .groupBy("cohort_key", "month")
+            .agg(
+                *[F.max(F.when(F.col("measure") == x, F.col("mean"))).alias(f"avg_{tag}{x}") for x in measures],
+                *[F.max(F.when(F.col("measure") == x, F.col("median"))).alias(f"median_{tag}{x}") for x in measures],
+            )
+        )
+        out = out.withColumn("_ck", _cohort_key(keys)).join(
+            wide.withColumnRenamed("cohort_key", "_ck"), ["_ck", "month"], "left"
+        ).drop("_ck")
+    return out
 
 
 def deviation_columns(measures, tag: str) -> dict:
@@ -82,8 +144,19 @@ def join_on_cohort(panel: DataFrame, stats: DataFrame, keys) -> DataFrame:
 
 def cohort_deviation(panel: DataFrame, keys, tag: str = "", measures=COHORT_MEASURES) -> DataFrame:
     """Adds avg_, median_, dev_ and dev_median_ columns of one cohort kind."""
-    stats = cohort_statistics(panel, keys, measures, tag)
-    return join_on_cohort(panel, stats, keys).withColumns(deviation_columns(measures, tag))
+    return add_cohort_columns(panel, {"c": tuple(keys)}, {"c": tag}, measures)
+
+
+def add_cohort_columns(panel: DataFrame, cohorts: dict, tags: dict, measures=COHORT_MEASURES) -> DataFrame:
+    """Adds the cohort columns of several kinds; ``panel`` should be materialised,
+    as it is read once for the statistics and once for the joins."""
+    # One row per cohort, month and measure: small, stored once for all the joins.
+    stats = materialize(many_cohort_statistics(panel, cohorts, measures))
+    out = attach_cohort_statistics(panel, stats, cohorts, tags, measures)
+    devs = {}
+    for name in cohorts:
+        devs.update(deviation_columns(measures, tags[name]))
+    return out.withColumns(devs)
 
 
 def cohort_feature_columns(measures=COHORT_MEASURES, cohorts=TRAINING_COHORTS) -> list[str]:

@@ -28,6 +28,15 @@ def _bucket_count(df: DataFrame, cfg: CreditConfig) -> int:
     return max(1, min(cfg.max_rank_buckets, parts))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL; the right side's keys are dropped."""
+    if not keys:
+        raise ValueError("join_null_safe needs keys")
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def value_positions(
     df: DataFrame,
     group_cols: list[str],
@@ -48,13 +57,17 @@ def value_positions(
     )
     n_buckets = _bucket_count(df, cfg)
     if n_buckets > 1:
+        # Only groups with many distinct values are split into range buckets;
+        # the rest stay whole, which spares a sketch per small group.
+        distinct = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"))
+        large = distinct.where(F.col("_distinct") >= cfg.rank_split_min_values).drop("_distinct")
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = counts.groupBy(*group_cols).agg(
+        bounds = join_null_safe(counts, large, group_cols, "left_semi").groupBy(*group_cols).agg(
             F.percentile_approx("_key", probs, 10 * n_buckets).alias("_bounds")
         )
-        bucketed = counts.join(bounds, group_cols, "left")
+        bucketed = join_null_safe(counts, bounds, group_cols, "left")
         bucketed = bucketed.withColumn(
-            "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))
+            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
         ).drop("_bounds")
     else:
         bucketed = counts.withColumn("_bucket", F.lit(0))
@@ -70,7 +83,7 @@ def value_positions(
     ).drop("_bucket_rows")
     within = Window.partitionBy(*group_cols, "_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     ranked = bucketed.withColumn("_before", F.coalesce(F.sum("n_ties").over(within), F.lit(0)))
-    out = ranked.join(offsets, [*group_cols, "_bucket"], "left")
+    out = join_null_safe(ranked, offsets, [*group_cols, "_bucket"], "left")
     return out.select(
         *[g for g in group_cols if not whole_table],
         F.col("_value").alias(value_col),
@@ -131,3 +144,47 @@ def row_positions(
     sorted by ``order_col`` (which must be unique within the group)."""
     pos = value_positions(df, group_cols, order_col, cfg=cfg).drop("n_ties")
     return df.join(pos, [*group_cols, order_col], "left").withColumnRenamed("n_before", "position")
+
+
+def exact_group_medians(
+    df: DataFrame, group_cols: list[str], value_cols: list[str], cfg: CreditConfig = DEFAULT
+) -> DataFrame:
+    """(group) -> median_{x} for each x, exact (mean of the two middle values
+    for even counts), NULLs ignored, NULL group keys forming their own group.
+
+    Rows are first counted per distinct value (map-side). A group with fewer
+    distinct values than ``cfg.rank_split_min_values`` takes its median from
+    those (value, count) pairs with ``percentile(value, 0.5, count)``, which
+    holds at most that many pairs in one task. Larger groups locate their
+    middle ranks with range-bucketed positions, so even a group holding most
+    rows is spread over many tasks.
+    """
+    stacked = df.select(
+        *group_cols,
+        F.explode(
+            F.array(*[F.struct(F.lit(x).alias("_measure"), F.col(x).cast("double").alias("_value")) for x in value_cols])
+        ).alias("_m"),
+    ).select(*group_cols, "_m._measure", "_m._value").where(F.col("_value").isNotNull())
+    keys = [*group_cols, "_measure"]
+    counts = stacked.groupBy(*keys, "_value").agg(F.count(F.lit(1)).alias("_n"))
+    distinct = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
+    limit = cfg.rank_split_min_values
+    small_keys = distinct.where(F.col("_d") < limit).drop("_d")
+    large_keys = distinct.where(F.col("_d") >= limit).drop("_d")
+    small = join_null_safe(counts, small_keys, keys, "left_semi").groupBy(*keys).agg(
+        F.percentile("_value", 0.5, F.col("_n")).alias("_median")
+    )
+    pos = value_positions(join_null_safe(stacked, large_keys, keys, "left_semi"), keys, "_value", cfg=cfg)
+    sizes = pos.groupBy(*keys).agg(F.sum("n_ties").alias("_size"))
+    pos = join_null_safe(pos, sizes, keys)
+    lo = F.floor((F.col("_size") - 1) / 2)
+    hi = F.ceil((F.col("_size") - 1) / 2)
+    end = F.col("n_before") + F.col("n_ties")
+    large = pos.groupBy(*keys).agg(
+        F.max(F.when((F.col("n_before") <= lo) & (lo < end), F.col("_value"))).alias("_lo"),
+        F.max(F.when((F.col("n_before") <= hi) & (hi < end), F.col("_value"))).alias("_hi"),
+    ).select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias("_median"))
+    medians = small.unionByName(large)
+    return medians.groupBy(*group_cols).agg(
+        *[F.max(F.when(F.col("_measure") == x, F.col("_median"))).alias(f"median_{x}") for x in value_cols]
+    )

@@ -16,10 +16,8 @@ from creditcast.operators.cohorts import (
     COHORT_MEASURES,
     COHORTS,
     TRAINING_COHORTS,
+    add_cohort_columns,
     cohort_feature_columns,
-    cohort_statistics,
-    deviation_columns,
-    join_on_cohort,
 )
 from creditcast.operators.history import (
     PERIOD_TOTALS,
@@ -99,17 +97,12 @@ TRAINING_COLUMNS = (
 def add_cohorts(panel: DataFrame, cohorts=TRAINING_COHORTS) -> DataFrame:
     """Adds the columns of several cohort kinds.
 
-    Every cohort's statistics are aggregated from ``panel`` itself (not from
-    the result of the previous join), so the plan reads the panel once per
-    cohort instead of doubling with each join; materialise ``panel`` first.
+    All cohort kinds' statistics come from one pass over ``panel`` (not from
+    the result of a previous join); materialise ``panel`` first.
     """
-    out = panel
-    dev_cols = {}
-    for name in cohorts:
-        keys, tag = COHORTS[name]
-        out = join_on_cohort(out, cohort_statistics(panel, keys, COHORT_MEASURES, tag), keys)
-        dev_cols.update(deviation_columns(COHORT_MEASURES, tag))
-    return out.withColumns(dev_cols)
+    kinds = {name: COHORTS[name][0] for name in cohorts}
+    tags = {name: COHORTS[name][1] for name in cohorts}
+    return add_cohort_columns(panel, kinds, tags, COHORT_MEASURES)
 
 
 def training_table(

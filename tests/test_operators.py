@@ -104,7 +104,7 @@ def test_ranks_are_exact_across_many_buckets(spark):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 50, 3000).astype(float)
     df = spark.createDataFrame([(i, 1, float(v)) for i, v in enumerate(vals)], "uid INT, m INT, x DOUBLE")
-    small = CreditConfig(rank_buckets=37)
+    small = CreditConfig(rank_buckets=37, rank_split_min_values=0)
     got = {r["uid"]: r["x_rank"] for r in rank_columns(df, ["uid", "m"], "m", ["x"], small).collect()}
     expected = [float((vals > v).sum()) + ((vals == v).sum() + 1) / 2 for v in vals]
     assert all(abs(got[i] - expected[i]) < 1e-9 for i in range(len(vals)))
@@ -173,3 +173,23 @@ def test_mic_of_independent_values_is_small():
     rng = np.random.default_rng(0)
     counts = rng.multinomial(4000, np.full(48 * 48, 1 / (48 * 48))).reshape(48, 48).astype(float)
     assert _mic_from_counts(counts, 4000, 0.6) < 0.2
+
+
+def test_exact_group_medians_match_brute_force(spark):
+    from creditcast.config import CreditConfig
+    from creditcast.operators.ranking import exact_group_medians
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for uid in range(4000):
+        g = 0 if uid % 3 else int(rng.integers(1, 6))  # group 0 holds two thirds of the rows
+        g = None if uid % 97 == 0 else g
+        rows.append((g, float(rng.integers(0, 40)), None if uid % 13 == 0 else float(rng.lognormal(3, 1))))
+    df = spark.createDataFrame(rows, "g INT, a DOUBLE, b DOUBLE")
+    for cfg in (CreditConfig(rank_buckets=16, rank_split_min_values=0), CreditConfig(rank_split_min_values=45)):
+        got = {r["g"]: (r["median_a"], r["median_b"]) for r in exact_group_medians(df, ["g"], ["a", "b"], cfg).collect()}
+        for g in {r[0] for r in rows}:
+            a = [r[1] for r in rows if r[0] == g]
+            b = [r[2] for r in rows if r[0] == g and r[2] is not None]
+            assert got[g][0] == pytest.approx(float(np.median(a)))
+            assert got[g][1] == pytest.approx(float(np.median(b)))
