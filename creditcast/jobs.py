@@ -174,8 +174,10 @@ def build_repayment_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cohort_job(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from creditcast.sources.workspace import materialize
+
     keys, tag = co.COHORTS[name]
-    panel = history_panel(read_sources(spark, root), CFG)
+    panel = materialize(history_panel(read_sources(spark, root), CFG))
     out = co.cohort_deviation(panel, keys, tag)
     cols = []
     for x in co.COHORT_MEASURES:
@@ -215,7 +217,9 @@ def cohort_deviation_limit(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Per month and (age, sex) cohort: minimum and maximum of the nine measures."""
-    panel = history_panel(read_sources(spark, root), CFG)
+    from creditcast.sources.workspace import materialize
+
+    panel = materialize(history_panel(read_sources(spark, root), CFG))
     stats = co.cohort_statistics(panel, ("age", "sex"), extremes=True)
     cols = [c for c in stats.columns if c.startswith(("min_", "max_"))]
     return stats.select("month", "age", "sex", *cols)
