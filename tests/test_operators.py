@@ -193,3 +193,18 @@ def test_exact_group_medians_match_brute_force(spark):
             b = [r[2] for r in rows if r[0] == g and r[2] is not None]
             assert got[g][0] == pytest.approx(float(np.median(a)))
             assert got[g][1] == pytest.approx(float(np.median(b)))
+
+
+def test_reshape_utilities(spark):
+    from creditcast.operators.reshape import fill_missing, stack_snapshots, train_score_split, value_counts
+
+    a = spark.createDataFrame([(1, date(2016, 8, 1), None), (2, date(2016, 11, 1), 2.0)], "uid INT, month DATE, x DOUBLE")
+    b = spark.createDataFrame([(3, date(2016, 9, 1), 5)], "uid INT, month DATE, y INT")
+    filled = fill_missing(a, ["x", "z"]).collect()
+    assert [r["x"] for r in filled] == [0.0, 2.0] and all(r["z"] == 0 for r in filled)
+    both = stack_snapshots(a, b)
+    assert both.count() == 3 and both.where("uid = 3").first()["x"] is None
+    train, score = train_score_split(both)
+    assert sorted(r["uid"] for r in train.collect()) == [1, 3] and [r["uid"] for r in score.collect()] == [2]
+    counts = value_counts(spark.createDataFrame([(1,), (1,), (None,), (3,)], "p INT"), "p").collect()
+    assert counts[0]["p"] == 1 and counts[0]["count"] == 2 and len(counts) == 3
