@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditcast.config import CreditConfig, DEFAULT
+from creditcast.config import DEFAULT
 from creditcast.operators import cohorts as co
 from creditcast.operators.history import (
     backfill_values,
@@ -27,10 +27,10 @@ from creditcast.operators.panel import (
     reconciled_last_month,
 )
 from creditcast.operators.ranking import rank_columns
-from creditcast.operators.ratios import RATIOS, ratio_features
+from creditcast.operators.ratios import RATIOS
 from creditcast.operators.repayment import instalment_schedule, repayment_table
 from creditcast.operators.trim import trim_purchases
-from creditcast.plans.training import add_cohorts, history_panel, training_table
+from creditcast.plans.training import history_panel, training_table
 from creditcast.sources.store import store_run_table
 from creditcast.sources.tables import read_sources, read_table
 
