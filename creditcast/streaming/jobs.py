@@ -114,17 +114,19 @@ def purchase_cleaning_stream(
     """Split incoming purchases into clean rows and quarantined rows with a reason.
 
     A row is clean when its time parses, price and qty are present and its
-    user is known; the first failing check is its reason. Known users come
-    from a stream-static join with ``users``.
+    user is known; the first failing check is its reason. The stream itself
+    only parses and decodes (narrow work). The lookup of known users happens
+    inside ``foreachBatch``, where each micro-batch is an ordinary batch query:
+    adaptive execution sizes the join and splits a user holding a large share
+    of the batch, which a join inside the streaming plan would not do.
     """
     from creditcast.functions import event_month, parse_event_time
 
     raw = read_stream(spark, source, "purchases", files_per_batch)
-    known = users.select("uid").distinct().withColumn("known", F.lit(True))
     ts = parse_event_time("buy_time")
     price = decode_amount("price", cfg.amount_base, cfg.amount_offset)
     discount = F.coalesce(decode_amount("discount", cfg.amount_base, cfg.amount_offset), F.lit(0.0))
-    rows = raw.join(known, "uid", "left").select(
+    rows = raw.select(
         "uid",
         F.col("buy_time").alias("raw_time"),
         ts.alias("buy_time"),
@@ -135,21 +137,22 @@ def purchase_cleaning_stream(
         discount.alias("discount"),
         F.col("price").alias("raw_price"),
         F.col("discount").alias("raw_discount"),
-        F.coalesce("known", F.lit(False)).alias("known"),
     )
+    known = users.select("uid").distinct().withColumn("known", F.lit(True))
     reason = (
         F.when(F.col("buy_time").isNull(), F.lit("bad_time"))
         .when(F.col("price").isNull(), F.lit("null_price"))
         .when(F.col("qty").isNull(), F.lit("null_qty"))
-        .when(~F.col("known"), F.lit("unknown_uid"))
+        .when(F.col("known").isNull(), F.lit("unknown_uid"))
     )
-    tagged = rows.withColumn("reason", reason)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        clean = batch.where(F.col("reason").isNull()).withColumn("net", F.col("price") * F.col("qty") - F.col("discount"))
+        tagged = batch.join(known, "uid", "left").withColumn("reason", reason).persist()
+        clean = tagged.where(F.col("reason").isNull()).withColumn(
+            "net", F.col("price") * F.col("qty") - F.col("discount")
+        )
         clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{clean_table}/batch={batch_id:020d}")
-        bad = batch.where(F.col("reason").isNotNull()).select(
+        bad = tagged.where(F.col("reason").isNotNull()).select(
             "uid",
             F.col("raw_time").alias("buy_time"),
             F.col("raw_price").alias("price"),
@@ -159,7 +162,7 @@ def purchase_cleaning_stream(
             "reason",
         )
         bad.write.mode("overwrite").parquet(f"{quarantine_table}/batch={batch_id:020d}")
-        batch.unpersist()
+        tagged.unpersist()
 
-    writer = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     return _run(writer, available_now)
