@@ -66,19 +66,40 @@ def loan_overrides(loans: DataFrame, loan_totals: DataFrame, cfg: CreditConfig =
     )
 
 
-def reconciled_loan_sums(loans: DataFrame, loan_totals: DataFrame, cfg: CreditConfig = DEFAULT) -> DataFrame:
+STAT_COLUMNS = ["loan_amount_median", "plannum_median", "pln"]
+
+
+def reconciled_loan_sums(
+    loans: DataFrame, loan_totals: DataFrame, cfg: CreditConfig = DEFAULT, with_stats: bool = False
+) -> DataFrame:
     """Monthly loan sums with the reported total replacing the totals month's amount.
 
     A borrower with a reported total but no loan in that month gains a row.
+    With ``with_stats`` the medians and the most frequent term come from the
+    same aggregate (they are not affected by the reported total).
     """
-    sums = loan_sums(parsed_loans(loans, cfg))
+    ev = parsed_loans(loans, cfg)
+    if with_stats:
+        amount = F.coalesce("loan_amount", F.lit(0.0))
+        sums = ev.groupBy("uid", "month").agg(
+            F.sum(amount).alias("loan_amount"),
+            F.count(F.lit(1)).alias("loan_count"),
+            F.coalesce(F.sum("plannum"), F.lit(0)).cast("bigint").alias("plannum"),
+            F.median(amount).alias("loan_amount_median"),
+            F.median("plannum").cast("double").alias("plannum_median"),
+            F.mode("plannum", deterministic=True).alias("pln"),
+        )
+    else:
+        sums = loan_sums(ev)
     over = loan_overrides(loans, loan_totals, cfg)
+    extra = STAT_COLUMNS if with_stats else []
     return sums.join(over, ["uid", "month"], "full").select(
         "uid",
         "month",
         F.coalesce("reported", "loan_amount", F.lit(0.0)).alias("loan_amount"),
         F.coalesce("loan_count", F.lit(0)).cast("bigint").alias("loan_count"),
         F.coalesce("plannum", F.lit(0)).cast("bigint").alias("plannum"),
+        *extra,
     )
 
 
@@ -113,7 +134,7 @@ def activity_panel(
     active_date stays as it is. With ``with_loan_stats`` the loan medians and
     the most frequent term are added, 0 where there were no loans.
     """
-    loans = reconciled_loan_sums(src.loans, src.loan_totals, cfg)
+    loans = reconciled_loan_sums(src.loans, src.loan_totals, cfg, with_stats=with_loan_stats)
     buys = purchase_sums(kept_purchase_events(src.purchases, cfg, exact_cut))
     clicks = parsed_clicks(src.click_log, cfg).groupBy("uid", "month").agg(
         F.count(F.lit(1)).alias("click_count")
@@ -124,15 +145,6 @@ def activity_panel(
         .join(loans, ["uid", "month"], "left")
         .join(clicks, ["uid", "month"], "left")
     )
-    if with_loan_stats:
-        ev = parsed_loans(src.loans, cfg)
-        amount = F.coalesce("loan_amount", F.lit(0.0))
-        stats = ev.groupBy("uid", "month").agg(
-            F.median(amount).alias("loan_amount_median"),
-            F.median("plannum").cast("double").alias("plannum_median"),
-            F.mode("plannum", deterministic=True).alias("pln"),
-        )
-        panel = panel.join(stats, ["uid", "month"], "left")
     fills = {
         "age": F.coalesce("age", F.lit(0)),
         "sex": F.coalesce("sex", F.lit(0)),
