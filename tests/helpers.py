@@ -1,5 +1,5 @@
-"""Builders of small source tables for tests; amounts are given decoded and
-stored encoded, as in the real files."""
+"""Builders of small made-up source tables for tests; amounts are given
+decoded and stored encoded, as in the real files."""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ MONTHS = [date(2016, m, 1) for m in (8, 9, 10, 11)]
 
 
 def _one_borrower(spark, totals=()):
+    """A made-up borrower for the test (user 1) and a user with only NULL attributes."""
     return sources(
         spark,
         users=[(1, 25, 1, date(2015, 12, 20), 500.0), (2, None, None, None, None)],

@@ -29,6 +29,7 @@ def test_decode_and_log_target_invert(spark):
 
 
 def test_parse_event_time_accepts_two_layouts_only(spark):
+    # Made-up time strings for the test, including deliberately broken ones.
     rows = ["2016-08-01", "2016-08-01 10:11:12", "bad", "2016-13-01", "0000-00-00 00:00:00", "2016-8-1", None, "NULL",
             "2016-08-01 10:11:12 trailing junk"]
     df = spark.createDataFrame([(r,) for r in rows], "t STRING")
@@ -64,6 +65,7 @@ def test_trim_is_strict_on_both_bounds(spark):
 
 
 def test_most_frequent_term_breaks_ties_to_smallest(spark):
+    # Made-up loans for the test, with a NULL amount and an unparsable time.
     src = sources(
         spark,
         loans=[(1, "2016-08-0%d 10:00:00" % (i + 1), 100.0, n) for i, n in enumerate([6, 3, 6, 3, 12])]
@@ -78,6 +80,7 @@ def test_most_frequent_term_breaks_ties_to_smallest(spark):
 
 
 def test_cohort_deviation_guards_zero_mean_and_median(spark):
+    # Made-up cohort values for the test; uid 6 has a NULL cohort key.
     df = spark.createDataFrame(
         [(1, date(2016, 8, 1), 1, 0.0), (2, date(2016, 8, 1), 1, 0.0), (3, date(2016, 8, 1), 1, 30.0),
          (4, date(2016, 8, 1), 2, 0.0), (5, date(2016, 8, 1), 2, 0.0), (6, date(2016, 8, 1), None, 3.0)],
