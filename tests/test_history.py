@@ -105,3 +105,64 @@ def test_training_table_has_185_columns_and_every_user_month(spark, sf0001):
     users = read_sources(spark, sf0001).users.count()
     assert table.count() == 4 * users
     assert table.select("uid", "month").distinct().count() == 4 * users
+
+
+def test_net_amount_and_category_breadth(spark):
+    from creditcast.operators.behaviour import category_breadth
+    from creditcast.operators.events import purchase_net
+
+    # Made-up purchases for the test.
+    src = sources(
+        spark,
+        users=[(1, 30, 2, date(2016, 1, 5), 1000.0)],
+        purchases=[
+            (1, "2016-08-02 10:00:00", 10.0, 3, 1, 5.0),
+            (1, "2016-08-03 10:00:00", None, 3, 9, 5.0),
+            (1, "2016-09-02 10:00:00", 10.0, 2, 1, 0.0),
+            (1, "2016-09-04 10:00:00", 10.0, 0, 2, 0.0),
+            (1, "2016-09-05 10:00:00", 10.0, 5, 3, 0.0),
+            (1, "2016-09-06 10:00:00", 10.0, None, 4, 0.0),
+        ],
+    )
+    nets = [round(r["net"], 9) for r in purchase_net(src.purchases).orderBy("buy_time").collect()]
+    assert nets[:2] == [25.0, 0.0]
+    got = {r["month"]: r["cat_counts"] for r in category_breadth(src.users, src.purchases).collect()}
+    assert got[MONTHS[1]] == 2 and got[MONTHS[0]] == 2 and got[MONTHS[2]] == 0
+
+
+def test_funnel_profile_drops_activity_of_users_without_purchases(spark):
+    from creditcast.plans.profile import funnel_profile
+
+    # Made-up user with loans and clicks but no purchase.
+    src = sources(
+        spark,
+        users=[(1, 30, 2, date(2016, 1, 5), 1000.0)],
+        loans=[(1, "2016-08-02 10:00:00", 100.0, 3)],
+        clicks=[(1, "2016-08-02 10:00:00", 1, 2)],
+    )
+    row = funnel_profile(src).first().asDict()
+    activity = [k for k in row if k not in ("uid", "age", "sex", "active_date", "limit")]
+    assert activity and all(row[k] is None for k in activity)
+
+
+def test_features_without_look_ahead_ignore_later_events(spark):
+    base = _one_borrower(spark)
+    later = sources(
+        spark,
+        users=[(1, 25, 1, date(2015, 12, 20), 500.0), (2, None, None, None, None)],
+        loans=[
+            (1, "2016-08-10 10:00:00", 300.0, 3),
+            (1, "2016-09-03 09:00:00", 600.0, 6),
+            (1, "2016-09-20", 120.0, 1),
+            (1, "2016-11-05 12:00:00", 240.0, 12),
+            (1, "2016-11-25 12:00:00", 5000.0, 6),
+        ],
+    )
+    skip = {"target", "consume_counts_sum", "consume_amounts_sum", "click_counts_sum"}
+    a = _by_month(history_panel(base, look_ahead=False))
+    b = _by_month(history_panel(later, look_ahead=False))
+    for m in MONTHS[:3]:
+        for col in a[m].asDict():
+            if col not in skip:
+                assert a[m][col] == b[m][col], (m, col)
+    assert a[MONTHS[2]]["target"] != b[MONTHS[2]]["target"]
