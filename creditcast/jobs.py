@@ -694,7 +694,9 @@ def stream_purchase_cleaning(spark: SparkSession, root: str) -> DataFrame:
     purchase_cleaning_stream(
         spark, _table_glob(root, "purchases"), users, f"{run}/checkpoint", f"{run}/clean", f"{run}/quarantine", CFG
     )
-    return spark.read.parquet(f"{run}/clean").select(*CLEAN_COLUMNS)
+    from creditcast.sources.commits import read_parts
+
+    return read_parts(spark, f"{run}/clean").select(*CLEAN_COLUMNS)
 
 
 def monthly_activity_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from creditcast.config import CreditConfig, DEFAULT
 from creditcast.functions import decode_amount
 from creditcast.operators.events import parsed_clicks, parsed_loans
 from creditcast.sources.tables import SCHEMAS
+from creditcast.sources.commits import write_part
 from creditcast.streaming.keyed_table import upsert_batch
 
 LOAN_KEYS = ["uid", "month"]
@@ -151,7 +152,7 @@ def purchase_cleaning_stream(
         clean = tagged.where(F.col("reason").isNull()).withColumn(
             "net", F.col("price") * F.col("qty") - F.col("discount")
         )
-        clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{clean_table}/batch={batch_id:020d}")
+        write_part(clean.select(*CLEAN_COLUMNS), clean_table, f"batch={batch_id:020d}")
         bad = tagged.where(F.col("reason").isNotNull()).select(
             "uid",
             F.col("raw_time").alias("buy_time"),
@@ -161,7 +162,7 @@ def purchase_cleaning_stream(
             F.col("raw_discount").alias("discount"),
             "reason",
         )
-        bad.write.mode("overwrite").parquet(f"{quarantine_table}/batch={batch_id:020d}")
+        write_part(bad, quarantine_table, f"batch={batch_id:020d}")
         tagged.unpersist()
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)

@@ -1,18 +1,24 @@
 """Monthly activity counts merged into a stored table that re-runs safely.
 
-The counts of every (uid, month) are recomputed from the sources and written
-with dynamic partition overwrite on ``month``: a re-run, or a run after a
-stop part-way, replaces each month it touches with the same complete counts
-and leaves no duplicates, whatever happened before.
+The table is a series of committed snapshot versions. A run counts every
+(uid, month) of the sources and merges them into the latest version: keys
+present in the new counts take the new values, other keys keep theirs. The
+result is written as a new version and committed only once complete, so a
+re-run yields the same table, and a run stopped part-way leaves an
+uncommitted folder that readers ignore; nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditcast.config import CreditConfig, DEFAULT
 from creditcast.operators.events import parsed_clicks, parsed_loans, parsed_purchases
+from creditcast.sources.commits import latest_part, write_part
 from creditcast.sources.tables import Sources
 
 COUNT_COLUMNS = ["loan_count", "purchase_count", "click_count"]
@@ -37,13 +43,22 @@ def monthly_activity_counts(src: Sources, cfg: CreditConfig = DEFAULT) -> DataFr
     return stacked.groupBy("uid", "month").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
+KEYS = ["uid", "month"]
+
+
+def read_monthly_activity(spark: SparkSession, table: str) -> DataFrame:
+    """The latest committed version of the merged table."""
+    path = latest_part(spark, table)
+    if path is None:
+        return spark.createDataFrame([], "uid BIGINT, month DATE, loan_count BIGINT, purchase_count BIGINT, click_count BIGINT")
+    return spark.read.parquet(path).select(*KEYS, *COUNT_COLUMNS)
+
+
 def merge_monthly_activity(spark: SparkSession, src: Sources, table: str, cfg: CreditConfig = DEFAULT) -> DataFrame:
-    """Replace the months present in the sources in ``table``; return the table."""
+    """Merge the sources' monthly counts into ``table`` as a new version; return it."""
     counts = monthly_activity_counts(src, cfg)
-    (
-        counts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table)
-    )
-    return spark.read.parquet(table).select("uid", "month", *COUNT_COLUMNS)
+    previous = read_monthly_activity(spark, table)
+    merged = previous.join(counts.select(*KEYS), KEYS, "left_anti").unionByName(counts)
+    version = f"version={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    path = write_part(merged, table, version, ["month"])
+    return spark.read.parquet(path).select(*KEYS, *COUNT_COLUMNS)

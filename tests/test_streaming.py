@@ -66,8 +66,10 @@ def test_purchase_cleaning_partitions_every_row(spark, odd_dir):
     _split_into_files(purchases, f"{work}/in", 3)
     purchase_cleaning_stream(spark, f"{work}/in/*", users, f"{work}/ck", f"{work}/clean", f"{work}/bad", files_per_batch=1)
     purchase_cleaning_stream(spark, f"{work}/in/*", users, f"{work}/ck", f"{work}/clean", f"{work}/bad")
-    clean = spark.read.parquet(f"{work}/clean")
-    bad = spark.read.parquet(f"{work}/bad")
+    from creditcast.sources.commits import read_parts
+
+    clean = read_parts(spark, f"{work}/clean")
+    bad = read_parts(spark, f"{work}/bad")
     assert clean.count() + bad.count() == purchases.count()
     assert set(r[0] for r in bad.select("reason").distinct().collect()) <= {"bad_time", "null_price", "null_qty", "unknown_uid"}
 
@@ -78,3 +80,16 @@ def test_monthly_merge_rerun_is_idempotent(spark, odd_dir):
     first = _as_set(merge_monthly_activity(spark, src, table), ["uid", "month", "loan_count", "purchase_count", "click_count"])
     second = _as_set(merge_monthly_activity(spark, src, table), ["uid", "month", "loan_count", "purchase_count", "click_count"])
     assert first == second
+
+
+def test_committed_part_is_written_once(spark):
+    from creditcast.sources.commits import committed_parts, read_parts, write_part
+
+    table = f"{tempfile.mkdtemp(prefix='parts-')}/t"
+    df = spark.createDataFrame([(1, 2.0), (2, 3.0)], "k INT, v DOUBLE")
+    first = write_part(df, table, "batch=1")
+    again = write_part(df.union(df), table, "batch=1")
+    write_part(df, table, "batch=2")
+    assert first == again
+    assert sorted(committed_parts(spark, table)) == ["batch=1", "batch=2"]
+    assert read_parts(spark, table).count() == 4
