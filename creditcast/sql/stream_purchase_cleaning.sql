@@ -1,7 +1,11 @@
-WITH {common}
-SELECT p.uid, p.ts AS buy_time, CAST(date_trunc('month', p.ts) AS DATE) AS month,
-       pow(5, s.price) - 1 AS price, s.qty, s.cate_id, coalesce(pow(5, s.discount) - 1, 0) AS discount,
-       (pow(5, s.price) - 1) * s.qty - coalesce(pow(5, s.discount) - 1, 0) AS net
-FROM (SELECT *, row_number() OVER () AS rid FROM purchases) s
-JOIN (SELECT *, row_number() OVER () AS rid FROM p_all) p ON p.rid = s.rid
-WHERE p.ts IS NOT NULL AND s.price IS NOT NULL AND s.qty IS NOT NULL AND s.uid IN (SELECT uid FROM users)
+WITH s AS (
+  SELECT uid, price, qty, cate_id, discount,
+         CASE WHEN regexp_full_match(buy_time, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?')
+              THEN try_cast(buy_time AS TIMESTAMP) END AS ts
+  FROM purchases
+)
+SELECT uid, ts AS buy_time, CAST(date_trunc('month', ts) AS DATE) AS month,
+       pow(5, price) - 1 AS price, qty, cate_id, coalesce(pow(5, discount) - 1, 0) AS discount,
+       (pow(5, price) - 1) * qty - coalesce(pow(5, discount) - 1, 0) AS net
+FROM s
+WHERE ts IS NOT NULL AND price IS NOT NULL AND qty IS NOT NULL AND uid IN (SELECT uid FROM users)
