@@ -181,7 +181,8 @@ def _cohort_job(spark: SparkSession, root: str, name: str) -> DataFrame:
     out = co.cohort_deviation(panel, keys, tag)
     cols = []
     for x in co.COHORT_MEASURES:
-        cols += [x, f"avg_{tag}{x}", f"median_{tag}{x}", f"dev_{tag}{x}", f"dev_{tag}median_{x}"]
+        own = [] if x in keys else [x]
+        cols += [*own, f"avg_{tag}{x}", f"median_{tag}{x}", f"dev_{tag}{x}", f"dev_{tag}median_{x}"]
     return out.select("uid", "month", *keys, *cols)
 
 

@@ -39,11 +39,19 @@ def _rows(df: pd.DataFrame, cols) -> list[tuple]:
     return out
 
 
+def _order(row: tuple):
+    """Sort by the exact (non-float) fields first, then by coarsely rounded
+    floats, so values that differ in the last digits still pair up."""
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    rough = tuple(repr(round(v, 2)) for v in row if isinstance(v, float))
+    return exact + rough
+
+
 def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel_tol: float = 1e-6) -> None:
     cols = list(spark_pdf.columns)
     assert sorted(cols) == sorted(duck_pdf.columns), (cols, list(duck_pdf.columns))
-    a = sorted(_rows(spark_pdf, cols), key=repr)
-    b = sorted(_rows(duck_pdf, cols), key=repr)
+    a = sorted(_rows(spark_pdf, cols), key=_order)
+    b = sorted(_rows(duck_pdf, cols), key=_order)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     mismatches = []
     for ra, rb in zip(a, b):
