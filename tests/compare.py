@@ -39,11 +39,16 @@ def _rows(df: pd.DataFrame, cols) -> list[tuple]:
     return out
 
 
+def _is_number(v) -> bool:
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
 def _order(row: tuple):
-    """Sort by the exact (non-float) fields first, then by coarsely rounded
-    floats, so values that differ in the last digits still pair up."""
-    exact = tuple(repr(v) for v in row if not isinstance(v, float))
-    rough = tuple(repr(round(v, 2)) for v in row if isinstance(v, float))
+    """Sort by the non-numeric fields first, then by coarsely rounded numbers
+    (integers and floats alike, as NULL-holding integer columns may arrive as
+    floats), so values that differ in the last digits still pair up."""
+    exact = tuple(repr(v) for v in row if not _is_number(v))
+    rough = tuple(repr(round(float(v), 2)) for v in row if _is_number(v))
     return exact + rough
 
 
