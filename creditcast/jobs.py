@@ -595,14 +595,17 @@ def early_stopping_rounds(spark: SparkSession, root: str) -> DataFrame:
 def grid_search_boost(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold MSE of eight regularisation settings; the best is refitted and
     its scored-month predictions written."""
-    from creditcast.plans.models import grid_search, prepare
+    from creditcast.plans.models import grid_search, mean_baseline_mse, prepare
     from creditcast.sources.predictions import run_id, write_predictions
     from creditcast.sources.workspace import new_run_dir
 
     data = prepare(read_sources(spark, root), "grid", "shuffled", 5, CFG)
     report, best = grid_search(data, 5, CFG.seed)
+    run = new_run_dir(spark, "grid_search_boost")
     preds = best.transform(data.score).select("uid", F.col("prediction").alias("target"))
-    write_predictions(preds, new_run_dir(spark, "grid_search_boost"), "grid_best", run_id())
+    write_predictions(preds, run, "grid_best", run_id())
+    report.write.parquet(f"{run}/settings")
+    spark.createDataFrame([(mean_baseline_mse(data.train, 5),)], "mean_predictor_mse DOUBLE").write.parquet(f"{run}/baseline")
     return report
 
 

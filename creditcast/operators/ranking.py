@@ -43,9 +43,15 @@ def value_positions(
     value_col: str,
     descending: bool = False,
     cfg: CreditConfig = DEFAULT,
+    many_groups: bool = False,
 ) -> DataFrame:
     """Distinct (group, value) with ``n_ties`` (rows holding the value) and
-    ``n_before`` (rows of the group strictly before it in the order)."""
+    ``n_before`` (rows of the group strictly before it in the order).
+
+    With ``many_groups`` (many groups, most of them small) only groups with
+    at least ``cfg.rank_split_min_values`` distinct values get bucket bounds;
+    otherwise every group gets them in one aggregate pass.
+    """
     whole_table = not group_cols
     if whole_table:
         df, group_cols = df.withColumn("_all", F.lit(0)), ["_all"]
@@ -59,10 +65,13 @@ def value_positions(
     if n_buckets > 1:
         # Only groups with many distinct values are split into range buckets;
         # the rest stay whole, which spares a sketch per small group.
-        distinct = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"))
-        large = distinct.where(F.col("_distinct") >= cfg.rank_split_min_values).drop("_distinct")
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = join_null_safe(counts, large, group_cols, "left_semi").groupBy(*group_cols).agg(
+        to_split = counts
+        if many_groups:
+            distinct = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"))
+            large = distinct.where(F.col("_distinct") >= cfg.rank_split_min_values).drop("_distinct")
+            to_split = join_null_safe(counts, large, group_cols, "left_semi")
+        bounds = to_split.groupBy(*group_cols).agg(
             F.percentile_approx("_key", probs, 10 * n_buckets).alias("_bounds")
         )
         bucketed = join_null_safe(counts, bounds, group_cols, "left")

@@ -35,7 +35,7 @@ def sorted_positions(preds: DataFrame, cfg: CreditConfig = DEFAULT) -> DataFrame
     by_target = value_positions(known, ["model"], "target", cfg=cfg).select(
         "model", "target", F.col("n_before").alias("before_target")
     )
-    by_uid = value_positions(known, ["model", "target"], "uid", cfg=cfg).select(
+    by_uid = value_positions(known, ["model", "target"], "uid", cfg=cfg, many_groups=True).select(
         "model", "target", "uid", F.col("n_before").alias("before_uid")
     )
     ranked = (
