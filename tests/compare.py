@@ -21,9 +21,7 @@ def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "isoformat"):
         text = str(v)[:19]
         return text[:10] if text.endswith(" 00:00:00") else text
