@@ -29,7 +29,7 @@ def work_root(spark: SparkSession) -> str:
                 f"set {WORK_DIR_KEY} or spark.checkpoint.dir to a folder shared by the cluster"
             )
         root = tempfile.mkdtemp(prefix="creditcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(WORK_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
