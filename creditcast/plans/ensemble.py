@@ -109,27 +109,64 @@ def quantile_bins(preds: DataFrame, resolution: int, cfg: CreditConfig = DEFAULT
     return known.join(binned.select("model", "target", "bin"), ["model", "target"]).select("model", "uid", "bin")
 
 
+def _equal_groups(counts: np.ndarray, k: int) -> np.ndarray:
+    """Merge the rows of ``counts`` (ordered rank bins) into k consecutive groups."""
+    g = counts.shape[0]
+    return np.add.reduceat(counts, np.unique(np.floor(np.arange(k) * g / k).astype(int)), axis=0)
+
+
+def _best_partitions(joint: np.ndarray, max_groups: int) -> np.ndarray:
+    """For k = 1..max_groups, the largest n * I(X;Y) when the ordered rows of
+    ``joint`` (x bins by y groups) are merged into k consecutive groups.
+
+    Dynamic programming over prefix sums: merging rows a..b-1 costs
+    n_ab * H(Y | group); the best k-group split minimises the total cost.
+    """
+    g, _ = joint.shape
+    prefix = np.vstack([np.zeros((1, joint.shape[1])), np.cumsum(joint, axis=0)])
+    seg = prefix[None, :, :] - prefix[:, None, :]
+    tot = seg.sum(axis=2)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        logs = np.where(seg > 0, np.log(seg / tot[:, :, None]), 0.0)
+    cost = -(seg * logs).sum(axis=2)
+    upper = np.triu(np.ones((g + 1, g + 1), dtype=bool), 1)
+    cost = np.where(upper, cost, np.inf)
+    n = joint.sum()
+    col = joint.sum(axis=0)
+    h_y = -float((col[col > 0] * np.log(col[col > 0] / n)).sum())
+    best = np.full(max_groups + 1, -np.inf)
+    f = cost[0].copy()
+    best[1] = h_y - f[g]
+    for k in range(2, max_groups + 1):
+        f = np.min(f[:, None] + cost, axis=0)
+        best[k] = h_y - f[g]
+    return best
+
+
 def _mic_from_counts(counts: np.ndarray, n: int, exponent: float) -> float:
-    """Largest normalised mutual information over coarsened equal-frequency grids."""
+    """Maximal information coefficient from a table of rank-bin counts.
+
+    For each number of equal-frequency groups on one axis, the other axis is
+    partitioned optimally (dynamic programming over its rank bins); both
+    orientations are tried and grids are limited to a * b <= n^exponent.
+    """
     if n < 4:
         return 0.0
     bound = n**exponent
-    g = counts.shape[0]
     best = 0.0
-    for x in range(2, g + 1):
+    for table in (counts, counts.T):
+        g = table.shape[1]
         for y in range(2, g + 1):
-            if x * y > bound:
+            max_x = min(int(bound // y), table.shape[0])
+            if max_x < 2:
                 break
-            cx = np.add.reduceat(counts, np.unique(np.floor(np.arange(x) * g / x).astype(int)), axis=0)
-            cxy = np.add.reduceat(cx, np.unique(np.floor(np.arange(y) * g / y).astype(int)), axis=1)
-            p = cxy / n
-            px, py = p.sum(axis=1), p.sum(axis=0)
-            kx, ky = int((px > 0).sum()), int((py > 0).sum())
-            if min(kx, ky) < 2:
+            joint = _equal_groups(table.T, y).T
+            if int((joint.sum(axis=0) > 0).sum()) < 2:
                 continue
-            nz = p > 0
-            mi = float((p[nz] * np.log(p[nz] / np.outer(px, py)[nz])).sum())
-            best = max(best, mi / math.log(min(kx, ky)))
+            scores = _best_partitions(joint, max_x)
+            for x in range(2, max_x + 1):
+                if np.isfinite(scores[x]):
+                    best = max(best, scores[x] / n / math.log(min(x, y)))
     return min(best, 1.0)
 
 
@@ -139,10 +176,11 @@ def mic_matrix(preds: DataFrame, alpha: float = 0.6, resolution: int = 48, cfg:
     Each model's predictions are cut once into ``resolution`` rank bins (ties
     kept together). One pass counts, for every unordered pair, the users in
     each (bin_a, bin_b) cell; that table has at most resolution^2 cells per
-    pair whatever the number of users, and only it reaches the driver, where
-    equal-frequency grids with a*b <= n^alpha are scored by coarsening. This
-    bounds the coefficient from below; a model against itself scores 1 unless
-    its predictions are constant.
+    pair whatever the number of users, and only it reaches the driver. There,
+    for grids with a*b <= n^alpha, one axis is cut into equal-frequency groups
+    and the other is partitioned optimally over its rank bins, in both
+    orientations (the approximation of Reshef et al., restricted to the rank
+    bins). A model against itself scores 1 unless its predictions are constant.
     """
     spark = preds.sparkSession
     bins = quantile_bins(preds, resolution, cfg)
