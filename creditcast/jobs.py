@@ -218,12 +218,11 @@ def cohort_deviation_limit(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Per month and (age, sex) cohort: minimum and maximum of the nine measures."""
-    from creditcast.sources.workspace import materialize
-
-    panel = materialize(history_panel(read_sources(spark, root), CFG))
-    stats = co.cohort_statistics(panel, ("age", "sex"), extremes=True)
-    cols = [c for c in stats.columns if c.startswith(("min_", "max_"))]
-    return stats.select("month", "age", "sex", *cols)
+    panel = history_panel(read_sources(spark, root), CFG)
+    aggs = []
+    for x in co.COHORT_MEASURES:
+        aggs += [F.min(x).alias(f"min_{x}"), F.max(x).alias(f"max_{x}")]
+    return panel.groupBy("month", "age", "sex").agg(*aggs)
 
 
 def cohort_loan_deviation_age_sex(spark: SparkSession, root: str) -> DataFrame:
