@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``NAME.sql`` computes the result of the job of the same name over the
 source tables registered as views (users, loans, loan_totals, purchases,
@@ -14,12 +14,12 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
     if "{common}" in text:
         text = text.replace("{common}", (_HERE / "_common.sql").read_text().strip())
     return text
 
 
-def reference_names() -> list[str]:
+def expected_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
