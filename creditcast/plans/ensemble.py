@@ -166,8 +166,8 @@ def _mic_from_counts(counts: np.ndarray, n: int, exponent: float) -> float:
             scores = _best_partitions(joint, max_x)
             for x in range(2, max_x + 1):
                 if np.isfinite(scores[x]):
-                    best = max(best, scores[x] / n / math.log(min(x, y)))
-    return min(best, 1.0)
+                    best = max(best, float(scores[x]) / n / math.log(min(x, y)))
+    return float(min(best, 1.0))
 
 
 def mic_matrix(preds: DataFrame, alpha: float = 0.6, resolution: int = 48, cfg: CreditConfig = DEFAULT) -> DataFrame:
@@ -220,7 +220,7 @@ def mic_matrix(preds: DataFrame, alpha: float = 0.6, resolution: int = 48, cfg:
         n = int(t.sum())
         constant = sizes[a][1] == sizes[a][2] or sizes[b][1] == sizes[b][2]
         mic = 0.0 if constant else _mic_from_counts(t, n, alpha)
-        rows += [(a, b, n, mic), (b, a, n, mic)]
+        rows += [(a, b, n, float(mic)), (b, a, n, float(mic))]
     for m in models:
         n, lo, hi = sizes.get(m, (0, None, None))
         rows.append((m, m, int(n), 0.0 if lo == hi else 1.0))

@@ -166,10 +166,14 @@ def test_blend_and_clip(spark):
 def test_mic_of_identical_and_constant_predictions(spark):
     rows = [("x", i, float(i)) for i in range(1024)] + [("y", i, float(i) ** 2) for i in range(1024)]
     rows += [("z", i, 1.0) for i in range(1024)]
+    # Made-up noisy predictions for the test: related to x, far from identical.
+    noise = np.random.default_rng(1).normal(size=1024) * 300
+    rows += [("w", i, float(i + noise[i])) for i in range(1024)]
     got = {(r["model_a"], r["model_b"]): r["mic"] for r in mic_matrix(spark.createDataFrame(rows, "model STRING, uid BIGINT, target DOUBLE")).collect()}
     assert got[("x", "x")] == 1.0 and got[("z", "z")] == 0.0
     assert got[("x", "y")] == pytest.approx(1.0, abs=0.1)
     assert got[("x", "z")] == 0.0 and got[("x", "y")] == got[("y", "x")]
+    assert 0.0 < got[("x", "w")] < 1.0 and got[("x", "w")] == got[("w", "x")]
 
 
 def test_mic_of_independent_values_is_small():
