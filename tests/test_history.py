@@ -166,3 +166,23 @@ def test_features_without_look_ahead_ignore_later_events(spark):
             if col not in skip:
                 assert a[m][col] == b[m][col], (m, col)
     assert a[MONTHS[2]]["target"] != b[MONTHS[2]]["target"]
+
+
+def test_reported_total_needs_a_parsed_loan_in_any_month(spark):
+    from creditcast.operators.panel import reconciled_last_month
+
+    # Made-up users for the test: 1 borrowed only in August, 2 never borrowed,
+    # 3 has only a loan whose time does not parse.
+    src = sources(
+        spark,
+        users=[(1, 30, 1, date(2016, 1, 1), 900.0), (2, 30, 1, date(2016, 1, 1), 900.0), (3, 30, 1, date(2016, 1, 1), 900.0)],
+        loans=[(1, "2016-08-15 10:00:00", 200.0, 1), (3, "not a time", 50.0, 1)],
+        totals=[(1, "2016-11", 700.0), (2, "2016-11", 400.0), (3, "2016-11", 300.0), (1, None, None)],
+    )
+    got = {r["uid"]: r for r in reconciled_last_month(src).collect()}
+    assert got[1]["overridden"] and got[1]["loan_amount"] == pytest.approx(700.0) and got[1]["summed"] == 0
+    assert not got[2]["overridden"] and got[2]["loan_amount"] == 0
+    assert not got[3]["overridden"] and got[3]["loan_amount"] == 0
+    panel = _by_month(history_panel(src))
+    assert panel[MONTHS[3]]["loan_amount"] == pytest.approx(700.0)
+    assert panel[MONTHS[2]]["target"] == pytest.approx(700.0)
