@@ -93,3 +93,19 @@ def test_committed_part_is_written_once(spark):
     assert first == again
     assert sorted(committed_parts(spark, table)) == ["batch=1", "batch=2"]
     assert read_parts(spark, table).count() == 4
+
+
+def test_quarantine_holds_bad_time_or_unknown_user_rows(spark, odd_dir):
+    from creditcast.operators.events import parsed_loans
+    from creditcast.sources.quality import quality_report
+
+    src = read_sources(spark, odd_dir)
+    report, quarantine = quality_report(src)
+    counts = {(r["source"], r["check"]): r["row_count"] for r in report.collect()}
+    q = {(r["source"], r["reason"]): r["count"] for r in quarantine.groupBy("source", "reason").count().collect()}
+    for source in ("loans", "purchases", "click_log"):
+        assert q.get((source, "bad_time"), 0) == counts[(source, "bad_time")]
+    parsed = parsed_loans(src.loans, window=False).where(F.col("loan_time").isNotNull())
+    unknown = parsed.join(src.users.select("uid"), "uid", "left_anti").count()
+    assert q.get(("loans", "unknown_uid"), 0) == unknown
+    assert counts[("users", "rows")] == src.users.count()
