@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from creditcast.llm import decontamination, mixing, quality, repeated_passages, secrets
+from creditcast.llm import (
+    decontamination,
+    language_model,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    secret_scan,
+    warc,
+)
+from creditcast.sources.workspace import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,19 +50,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in each document, as counts, a digest and a list of spans."""
-    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
-    base = F.filter("secrets", lambda s: s["order"] < len(secrets.BASE_RULES))
+    found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["order"] < len(secret_scan.BASE_RULES))
 
-    def count(rule: secrets.SecretRule) -> Column:
+    def count(rule: secret_scan.SecretRule) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == rule.kind)).cast("long")
 
     return found.select(
         "doc_id",
-        count(secrets.ASSIGNMENT).alias("n_assign"),
-        count(secrets.ACCESS_KEY).alias("n_access"),
-        count(secrets.HEX_STRING).alias("n_hex"),
-        F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
-        secrets.spans_text(F.col("secrets")).alias("spans"),
+        count(secret_scan.ASSIGNMENT).alias("n_assign"),
+        count(secret_scan.ACCESS_KEY).alias("n_access"),
+        count(secret_scan.HEX_STRING).alias("n_hex"),
+        F.sha2(secret_scan.spans_text(base), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("secrets")).alias("spans"),
     )
 
 
@@ -68,3 +79,34 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Words left of each document after 20-word passages that occurred earlier are cut."""
     left = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document and whether it stands for the group."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and list the records read back from them."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    texts = main_text.extract_main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    scores = language_model.score_texts(documents)
+    return scores.withColumn("held_out", ~F.col("training")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
