@@ -79,14 +79,14 @@ def thresholds(labelled: DataFrame, cuts: int) -> dict[str, list[float]]:
     return {name: sorted({v for r in rows for v in r[name]}) for name in FEATURES}
 
 
+def _bin(name: str, cuts: list[float]) -> Column:
+    """How many of the sorted cuts lie below the feature's value."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < feature(name)))
+
+
 def best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition | None, int]:
     """The condition with the highest gain on ``rows``, and the good rows that it leaves."""
-    bins = F.array(
-        *[
-            F.struct(F.lit(name).alias("feature"), F.size(F.filter(F.array(*map(F.lit, cuts[name])), lambda t, v=feature(name): t < v)).alias("bin"))
-            for name in FEATURES
-        ]
-    )
+    bins = F.array(*[F.struct(F.lit(name).alias("feature"), _bin(name, cuts[name]).alias("bin")) for name in FEATURES])
     counted = (
         rows.select("poor", F.explode(bins).alias("b"))
         .groupBy("b.feature", "b.bin")
