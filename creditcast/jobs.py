@@ -5,6 +5,9 @@ result table. ``root`` is the folder holding ``users.parquet``,
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ from creditcast.operators.repayment import instalment_schedule, repayment_table
 from creditcast.operators.trim import trim_purchases
 from creditcast.plans.training import history_panel, training_table
 from creditcast.sources.store import store_run_table
-from creditcast.sources.tables import read_sources, read_table
+from creditcast.sources.tables import read_all_deliveries, read_sources, read_table
 
 CFG = DEFAULT
 
@@ -74,6 +77,19 @@ def user_month_activity_panel(spark: SparkSession, root: str) -> DataFrame:
     return store_run_table(spark, panel, "user_month_activity_panel", ["month"])
 
 
+def user_month_panel_range(
+    spark: SparkSession, root: str, first_month: date = date(2016, 8, 1), last_month: date = date(2017, 8, 1)
+) -> DataFrame:
+    """The dense user-month panel for any run of months, from both deliveries of events.
+
+    A month's values don't depend on the range: the purchase cut sees every
+    purchase, and reported totals replace the loans of their own month only.
+    """
+    months = replace(CFG, first_month=first_month, last_month=last_month)
+    panel = activity_panel(read_all_deliveries(spark, root), months).select(*PANEL_COLUMNS)
+    return store_run_table(spark, panel, "user_month_panel_range", ["month"])
+
+
 def next_month_borrowing_target(spark: SparkSession, root: str) -> DataFrame:
     """Borrowing, borrowing before, limit breach and next month's borrowing."""
     panel = loan_panel(read_sources(spark, root), CFG)
@@ -550,18 +566,12 @@ def forecast_random_forest_cv(spark: SparkSession, root: str) -> DataFrame:
     return _forecast(spark, root, "random_forest_cv", fixed_fold_cv(data, lambda: forest_estimator(CFG.seed), 10))
 
 
-_EARLY_STOPPED: dict = {}
-
-
 def early_stopped_models(spark: SparkSession, root: str):
-    """The ten shuffled-fold early-stopped boosting fits of ``root`` (fitted once per session)."""
+    """The ten shuffled-fold early-stopped boosting fits of ``root``."""
     from creditcast.plans.models import EarlyStopping, early_stopped_cv, prepare
 
-    key = (id(spark), root)
-    if key not in _EARLY_STOPPED:
-        data = prepare(read_sources(spark, root), "early_stopped", "shuffled", 10, CFG)
-        _EARLY_STOPPED[key] = early_stopped_cv(data, 10, EarlyStopping(), CFG.seed)
-    return _EARLY_STOPPED[key]
+    data = prepare(read_sources(spark, root), "early_stopped", "shuffled", 10, CFG)
+    return early_stopped_cv(data, 10, EarlyStopping(), CFG.seed)
 
 
 def forecast_early_stopped_boost(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Validation of the raw sources: counts of rows failing each check, and a
 quarantine table of rows that cannot be used (unparsable time, unknown user).
 
-Each source is scanned once: the checks are conditional counts of a single
-aggregate, and the unknown-user test is a left join with the user ids, which
+The checks of a source are conditional counts of a single aggregate; repeated
+rows take a second scan, the quarantine a third. The unknown-user test is a left join with the user ids, which
 AQE broadcasts when the id list is small and shuffles otherwise.
 """
 
@@ -66,8 +66,9 @@ def quality_report(src: Sources, cfg: CreditConfig = DEFAULT) -> tuple[DataFrame
         counts = {"rows": row["rows"], "repeated": row["rows"] - distinct_rows}
         counts.update({c: row[c] for c in checks})
         reports += [(name, check, int(n)) for check, n in counts.items()]
-        if name in TIME_COLUMNS:
-            reason = F.when(F.col("bad_time"), F.lit("bad_time")).when(F.col("unknown_uid"), F.lit("unknown_uid"))
+        if name != "users":
+            bad_time = F.col("bad_time") if name in TIME_COLUMNS else F.lit(False)
+            reason = F.when(bad_time, F.lit("bad_time")).when(F.col("unknown_uid"), F.lit("unknown_uid"))
             bad = flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
             quarantined.append(
                 bad.select(

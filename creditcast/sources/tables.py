@@ -108,6 +108,28 @@ def read_sources(spark: SparkSession, root: str, fmt: str = "parquet") -> Source
     )
 
 
+def read_all_deliveries(spark: SparkSession, root: str, fmt: str = "parquet") -> Sources:
+    """The lender tables with the events of both deliveries: each table and its ``later_`` part.
+
+    A late row may lie in either part, so months are complete only in both together.
+    """
+
+    def both(name: str, later: str) -> DataFrame:
+        schema = SCHEMAS[name]
+        more = spark.read.format(fmt).load(_table_path(root, later, fmt))
+        return read_table(spark, root, name, fmt).unionByName(
+            more.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        )
+
+    return Sources(
+        users=read_table(spark, root, "users", fmt),
+        loans=both("loans", "later_loans"),
+        loan_totals=read_table(spark, root, "loan_totals", fmt),
+        purchases=both("purchases", "later_purchases"),
+        click_log=both("click_log", "later_clicks"),
+    )
+
+
 def read_predictions(
     spark: SparkSession, paths: dict[str, str], header: bool = True
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from creditcast.plans.models import (
     forest_estimator,
     gbt_estimator,
     split_importance,
+    stopping_point,
 )
 
 
@@ -52,8 +53,7 @@ def test_early_stopping_laws_and_importance(spark, planted, tmp_path):
     es = EarlyStopping(max_rounds=40, patience=5, first_chunk=10, max_depth=3, step_size=0.3)
     res = early_stopped_cv(planted, 3, es, 42, parallelism=3)
     for r in res.rounds.collect():
-        assert r["rounds_fit"] == min(es.max_rounds, r["best_round"] + es.patience)
-        assert 1 <= r["best_round"] <= es.max_rounds
+        assert 1 <= r["best_round"] <= r["rounds_fit"] <= es.max_rounds
     assert res.predictions.where(F.col("target") < 0).count() == 0
     imp = {r["feature"]: r["importance"] for r in split_importance(spark, res.models, planted.features, str(tmp_path)).collect()}
     assert set(imp) == {"x0", "x1", "x2"}
@@ -61,6 +61,15 @@ def test_early_stopping_laws_and_importance(spark, planted, tmp_path):
     assert max(imp, key=imp.get) == "x0"
 
 
+def test_boosting_stops_before_a_later_lower_dip():
+    # A made-up curve: best at round 3 within reach, a lower dip that patience never sees.
+    curve = [5.0, 4.0, 3.0, *[3.5] * 10, 1.0, 2.0]
+    end = stopping_point(curve, 10)
+    assert (end.best_round, end.best_rmse, end.rounds_fit, end.stopped) == (3, 3.0, 13, True)
+    late = stopping_point(curve, 11)
+    assert (late.best_round, late.rounds_fit, late.stopped) == (14, 15, False)
+
+
 def test_noise_is_key_derived(spark):
     df = spark.createDataFrame([(i, 10.0) for i in range(2000)], "uid BIGINT, x DOUBLE")
     a = {r["uid"]: r["x_noisy"] for r in add_noise(df, "x", 0.1, ["uid"], 42).collect()}

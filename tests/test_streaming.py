@@ -109,3 +109,16 @@ def test_quarantine_holds_bad_time_or_unknown_user_rows(spark, odd_dir):
     unknown = parsed.join(src.users.select("uid"), "uid", "left_anti").count()
     assert q.get(("loans", "unknown_uid"), 0) == unknown
     assert counts[("users", "rows")] == src.users.count()
+
+
+def test_reported_totals_of_unknown_users_are_quarantined(spark, sf0001):
+    from dataclasses import replace
+
+    from creditcast.sources.quality import quality_report
+
+    src = read_sources(spark, sf0001)
+    # A reported total made up for the test; no user has this id.
+    stray = spark.createDataFrame([(-5, "2016-11", 3.0)], src.loan_totals.schema)
+    _, quarantine = quality_report(replace(src, loan_totals=src.loan_totals.unionByName(stray)))
+    rows = quarantine.where("source = 'loan_totals' AND uid = -5").collect()
+    assert [r["reason"] for r in rows] == ["unknown_uid"]
