@@ -42,10 +42,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Checkpoint ``df`` into the shared checkpoint folder and return it.
+    """Write ``df`` as Parquet into a fresh shared folder and return the stored table.
 
-    Later stages read the checkpointed files instead of recomputing the
-    lineage, which also bounds the work lost to a failed executor.
+    Later stages read only the columns that they need instead of recomputing
+    the lineage, which also bounds the work lost to a failed executor.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
