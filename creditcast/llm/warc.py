@@ -30,8 +30,10 @@ RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, p
 
 def train_dictionary(pages: DataFrame, samples: int = 256, size: int = 64 << 10) -> bytes:
     """A dictionary from ``samples`` pages, drawn by a hash of their id; empty if they are too few."""
-    drawn = pages.filter("html <> ''").orderBy(F.xxhash64("page_id")).select("html").limit(samples)
-    texts = [r["html"].encode()[: 64 << 10] for r in drawn.collect()]
+    # Ids are drawn first, so that tasks don't each send their own best pages.
+    drawn = pages.filter("html <> ''").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(samples)
+    texts = pages.join(F.broadcast(drawn.distinct()), "page_id", "left_semi").select(F.substring("html", 1, 64 << 10))
+    texts = [(r[0] or "").encode() for r in texts.collect()]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
     except zstandard.ZstdError:
