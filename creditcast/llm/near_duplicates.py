@@ -9,8 +9,9 @@ may be similar enough are confirmed on their full sets.
 Groups can be huge, so pairs within a group are never listed. Equal sets
 become one class first. In each band the classes are compared with one hub;
 the links found already join most of a group. Only classes that are still
-apart from the largest component of their band are then compared with all
-others there, and only pairs with similar signatures leave that join.
+apart from the largest component around their hub are then compared with all
+others there, in blocks of bounded size that send on only links joining
+components.
 
 Defined results: a text without words has an empty set and is linked with
 nothing; a text with fewer words than a shingle has its whole word sequence as
@@ -32,6 +33,8 @@ from creditcast.llm.word_arrays import mixed, word_stretches
 HASHES, BAND_ROWS, BITS = 128, 4, 2
 #: Signatures may differ from the true similarity by this much (five standard deviations).
 MARGIN = 0.25
+#: Texts that meet at one hub are compared in blocks of about this many shingles.
+BLOCK_SHINGLES = 1 << 18
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
 _LANES = np.arange(0, 64, BITS, dtype=np.uint64)
@@ -120,6 +123,83 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, perc
     return joined.mapInArrow(_confirm(shingle_words, percent), "a long, b long")
 
 
+def _join_parts(shingle_words: int, percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        ids, parts = (block[name].to_numpy() for name in ("doc_id", "root"))
+        sets = [s for chunk in block["text"].chunks for s in shingle_sets(chunk, shingle_words)]
+        apart = block["apart"].to_numpy()
+        few, all_here = np.flatnonzero(apart), np.flatnonzero(~apart)
+        links_a, links_b = [], []
+        if len(few) and len(all_here):
+            sizes = np.array([len(sets[i]) for i in few])
+            hashes, owner = np.concatenate([sets[i] for i in few]), np.repeat(np.arange(len(few)), sizes)
+            order = np.argsort(hashes)
+            hashes, owner = hashes[order], owner[order]
+            _, part = np.unique(parts, return_inverse=True)
+            for i in all_here:
+                low, high = (np.searchsorted(hashes, sets[i], side) for side in ("left", "right"))
+                n = high - low
+                found = np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())
+                both = np.bincount(owner[found], minlength=len(few))
+                near = few[100 * both >= percent * (sizes + len(sets[i]) - both)]
+                # One link joins two parts; further ones between them would say nothing new.
+                joined, example = np.unique(part[near], return_index=True)
+                new = joined != part[i]
+                links_a.append(ids[near[example[new]]])
+                links_b.append(np.full(new.sum(), ids[i]))
+                if new.any():
+                    part[np.isin(part, joined)] = part[i]
+        none = [np.empty(0, np.int64)]
+        return pa.table({"a": np.concatenate(links_a or none), "b": np.concatenate(links_b or none)})
+
+    return run
+
+
+def links_between_parts(
+    shared: DataFrame, roots: DataFrame, texts: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
+    """Links (a, b) that join components (node, root) whose documents meet at the same hub.
+
+    All texts outside a hub's largest component are compared with all texts
+    there, on full sets, block by block. A block sends on at most one link for
+    each component in it.
+    """
+    met = shared.select("hub", "doc_id", "n_shingles").distinct()
+    placed = met.join(roots, met["doc_id"] == roots["node"], "left").select(
+        "hub", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
+    )
+    split = (
+        placed.groupBy("hub", "root")
+        .agg(F.sum("n_shingles").alias("size"))
+        .groupBy("hub")
+        .agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("parts"))
+        .filter("parts > 1")
+        .select(
+            "hub",
+            F.col("main.root").alias("main"),
+            F.ceil((F.col("size") - F.col("main.size")) / BLOCK_SHINGLES).alias("few_blocks"),
+            F.ceil(F.col("size") / BLOCK_SHINGLES).alias("all_blocks"),
+        )
+    )
+    own = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    each = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+    cell = lambda few, every, apart: F.struct(few.alias("few"), every.alias("every"), F.lit(apart).alias("apart"))
+    cells = F.concat(
+        F.transform(each("few_blocks"), lambda i: cell(i, own("all_blocks"), False)),
+        F.transform(
+            F.filter(each("all_blocks"), lambda i: F.col("root") != F.col("main")),
+            lambda i: cell(own("few_blocks"), i, True),
+        ),
+    )
+    return (
+        placed.join(split, "hub")
+        .join(texts, "doc_id")
+        .select("hub", "doc_id", "root", "text", F.inline(cells))
+        .groupBy("hub", "few", "every")
+        .applyInArrow(_join_parts(shingle_words, percent), "a long, b long")
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Group ``documents`` (doc_id, text) linked by a similarity of ``percent`` or more.
 
@@ -139,7 +219,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         "classes",
     )
     members = signatures.join(classes, F.col("doc_id") == F.col("class_id"), "left_semi").select(
-        "doc_id", "bits", F.explode("bands").alias("band")
+        "doc_id", "n_shingles", "bits", F.explode("bands").alias("band")
     )
     hubs = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last")
     shared = stored(members.join(hubs.select("band", "hub"), "band"), "shared_bands")
@@ -151,30 +231,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     wanted = stored(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "shared_texts")
     links = stored(confirmed_links(pairs.select("a", "b"), wanted, shingle_words, percent), "links")
 
-    roots = smallest_reachable(links)
-    placed = shared.join(roots, shared["doc_id"] == roots["node"], "left").select(
-        "band", "doc_id", "bits", F.coalesce("root", "doc_id").alias("root")
-    )
-    parts = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    split = (
-        parts.groupBy("band")
-        .agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("parts"))
-        .filter("parts > 1")
-        .select("band", "main")
-    )
-    split_bands = stored(placed.join(split, "band"), "split_bands")
-    x, y = split_bands.filter("root <> main").alias("x"), split_bands.alias("y")
-    apart = (
-        x.join(
-            y,
-            (F.col("x.band") == F.col("y.band"))
-            & (F.col("x.root") != F.col("y.root"))
-            & (estimated_similarity(F.col("x.bits"), F.col("y.bits")) >= likely),
-        )
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-    )
-    more = confirmed_links(apart, wanted, shingle_words, percent)
+    more = links_between_parts(shared, smallest_reachable(links), wanted, shingle_words, percent)
     roots = smallest_reachable(links.unionByName(more))
     return (
         signatures.join(classes, ["set_hash", "n_shingles"], "left")
