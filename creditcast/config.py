@@ -28,8 +28,6 @@ class CreditConfig:
     weekend_days: tuple[int, ...] = (6, 0)
     # Threshold used when zeroing small predictions.
     small_prediction_threshold: float = 2.0
-    # Upper bound on rows of a table that may be broadcast to every task.
-    broadcast_max_rows: int = 2_000_000
     # Range buckets per group in distributed ranking; None = shuffle partitions.
     rank_buckets: int | None = None
     max_rank_buckets: int = 4096

@@ -667,6 +667,9 @@ def materialize_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streams and merges
+#
+# Each keeps its table and checkpoint in the folder ``work``. Called again with the
+# same folder it goes on where it stopped; without one it starts in a fresh folder.
 
 
 def _table_glob(root: str, name: str) -> str:
@@ -675,34 +678,34 @@ def _table_glob(root: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_loan_stats_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_loan_stats_upsert(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Monthly loan totals per user kept by a checkpointed streaming upsert."""
     from creditcast.sources.workspace import new_run_dir
     from creditcast.streaming.jobs import LOAN_KEYS, LOAN_VALUES, loan_stats_stream
     from creditcast.streaming.keyed_table import read_keyed
 
-    run = new_run_dir(spark, "stream_loan_stats")
+    run = work or new_run_dir(spark, "stream_loan_stats")
     loan_stats_stream(spark, _table_glob(root, "loans"), f"{run}/checkpoint", f"{run}/table", CFG)
     return read_keyed(spark, f"{run}/table", LOAN_KEYS, LOAN_VALUES)
 
 
-def stream_click_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_click_counts_upsert(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Monthly click counts per user and page kept by a checkpointed streaming upsert."""
     from creditcast.sources.workspace import new_run_dir
     from creditcast.streaming.jobs import CLICK_KEYS, CLICK_VALUES, click_counts_stream
     from creditcast.streaming.keyed_table import read_keyed
 
-    run = new_run_dir(spark, "stream_click_counts")
+    run = work or new_run_dir(spark, "stream_click_counts")
     click_counts_stream(spark, _table_glob(root, "click_log"), f"{run}/checkpoint", f"{run}/table", CFG)
     return read_keyed(spark, f"{run}/table", CLICK_KEYS, CLICK_VALUES)
 
 
-def stream_purchase_cleaning(spark: SparkSession, root: str) -> DataFrame:
+def stream_purchase_cleaning(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Clean purchase rows from a checkpointed stream; others go to quarantine."""
     from creditcast.sources.workspace import new_run_dir
     from creditcast.streaming.jobs import CLEAN_COLUMNS, purchase_cleaning_stream
 
-    run = new_run_dir(spark, "stream_purchase_cleaning")
+    run = work or new_run_dir(spark, "stream_purchase_cleaning")
     users = read_table(spark, root, "users")
     purchase_cleaning_stream(
         spark, _table_glob(root, "purchases"), users, f"{run}/checkpoint", f"{run}/clean", f"{run}/quarantine", CFG
@@ -712,12 +715,13 @@ def stream_purchase_cleaning(spark: SparkSession, root: str) -> DataFrame:
     return read_parts(spark, f"{run}/clean").select(*CLEAN_COLUMNS)
 
 
-def monthly_activity_merge(spark: SparkSession, root: str) -> DataFrame:
+def monthly_activity_merge(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Per-user monthly loan, purchase and click counts merged into a stored table."""
     from creditcast.sources.workspace import new_run_dir
     from creditcast.streaming.merge import merge_monthly_activity
 
-    return merge_monthly_activity(spark, read_sources(spark, root), f"{new_run_dir(spark, 'monthly_activity')}/table", CFG)
+    run = work or new_run_dir(spark, "monthly_activity")
+    return merge_monthly_activity(spark, read_sources(spark, root), f"{run}/table", CFG)
 
 
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:

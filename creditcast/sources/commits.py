@@ -19,19 +19,29 @@ def _commits(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 
 
-def committed_parts(spark: SparkSession, table: str) -> dict[str, str]:
-    """Part name -> folder of its committed attempt."""
+def _marked(spark: SparkSession, markers: str) -> dict[str, str]:
     try:
-        rows = spark.read.schema("part STRING, path STRING").json(_commits(table)).collect()
+        rows = spark.read.schema("part STRING, path STRING").json(markers).collect()
     except AnalysisException:
         return {}
     return {r["part"]: r["path"] for r in rows}
 
 
+def committed_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """Part name -> folder of its committed attempt."""
+    return _marked(spark, _commits(table))
+
+
+def commit_part(spark: SparkSession, table: str, part: str, path: str) -> None:
+    """Record that the folder ``path`` holds ``part`` of ``table``."""
+    marker = spark.createDataFrame([(part, path)], "part STRING, path STRING").coalesce(1)
+    marker.write.mode("errorifexists").json(f"{_commits(table)}/{part}-{uuid.uuid4().hex}")
+
+
 def write_part(df: DataFrame, table: str, part: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as part ``part`` of ``table`` unless that part is committed; return its folder."""
     spark = df.sparkSession
-    done = committed_parts(spark, table)
+    done = _marked(spark, f"{_commits(table)}/{part}-*")  # this part's marker only, however many others there are
     if part in done:
         return done[part]
     path = f"{table.rstrip('/')}/{part}/attempt={uuid.uuid4().hex}"
@@ -39,8 +49,7 @@ def write_part(df: DataFrame, table: str, part: str, partition_by: list[str] | N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    marker = spark.createDataFrame([(part, path)], "part STRING, path STRING").coalesce(1)
-    marker.write.mode("errorifexists").json(f"{_commits(table)}/{part}-{uuid.uuid4().hex}")
+    commit_part(spark, table, part, path)
     return path
 
 

@@ -26,13 +26,13 @@ LOAN_VALUES = ["loan_amount", "loan_count", "plannum"]
 CLICK_KEYS = ["uid", "month", "pid"]
 CLICK_VALUES = ["click_count"]
 
+#: A backlog is worked off in micro-batches of this many files.
+FILES_PER_BATCH = 256
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream of source table ``name`` at ``path`` (a folder or a glob)."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _run(query_writer, available_now: bool) -> StreamingQuery:
@@ -54,7 +54,7 @@ def loan_stats_stream(
     table: str,
     cfg: CreditConfig = DEFAULT,
     available_now: bool = True,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep (uid, month) -> loan_amount, loan_count, plannum up to date."""
     loans = parsed_loans(read_stream(spark, source, "loans", files_per_batch), cfg)
@@ -79,7 +79,7 @@ def click_counts_stream(
     table: str,
     cfg: CreditConfig = DEFAULT,
     available_now: bool = True,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep (uid, month, pid) -> click_count up to date; NULL pid is its own group.
 
@@ -110,7 +110,7 @@ def purchase_cleaning_stream(
     quarantine_table: str,
     cfg: CreditConfig = DEFAULT,
     available_now: bool = True,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Split incoming purchases into clean rows and quarantined rows with a reason.
 

@@ -3,10 +3,14 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from creditcast import jobs
 from creditcast.operators.monthly import loan_sums
 from creditcast.operators.events import parsed_loans
+from creditcast.sources import commits
 from creditcast.sources.tables import read_sources, read_table
 from creditcast.streaming.jobs import CLICK_KEYS, CLICK_VALUES, LOAN_KEYS, LOAN_VALUES, click_counts_stream, loan_stats_stream, purchase_cleaning_stream
 from creditcast.streaming.keyed_table import read_keyed
@@ -46,6 +50,32 @@ def test_loan_stream_survives_restarts(spark, odd_dir):
     assert _as_set(got, LOAN_KEYS + LOAN_VALUES) == _as_set(expected, LOAN_KEYS + LOAN_VALUES)
 
 
+def test_loan_job_resumes_after_a_stop_before_the_commit(spark, odd_dir, monkeypatch):
+    work = tempfile.mkdtemp(prefix="stream-")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(commits, "commit_part", stop)
+        with pytest.raises(StreamingQueryException):
+            jobs.stream_loan_stats_upsert(spark, odd_dir, work)
+    assert commits.committed_parts(spark, f"{work}/table") == {}
+    expected = _as_set(loan_sums(parsed_loans(read_table(spark, odd_dir, "loans"))), LOAN_KEYS + LOAN_VALUES)
+    for _ in range(2):
+        got = jobs.stream_loan_stats_upsert(spark, odd_dir, work)
+        assert _as_set(got, LOAN_KEYS + LOAN_VALUES) == expected
+    assert len(commits.committed_parts(spark, f"{work}/table")) == 1
+
+
+def test_merge_job_keeps_months_of_earlier_runs(spark, odd_dir, sf0001):
+    work = tempfile.mkdtemp(prefix="merge-")
+    keys = lambda df: {tuple(r) for r in df.select("uid", "month").collect()}
+    first = keys(jobs.monthly_activity_merge(spark, odd_dir, work))
+    second = keys(jobs.monthly_activity_merge(spark, sf0001, work))
+    assert second == first | keys(jobs.monthly_activity_merge(spark, sf0001))
+
+
 def test_click_stream_keeps_null_page_group(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     clicks = read_table(spark, odd_dir, "click_log")
