@@ -28,11 +28,8 @@ class CreditConfig:
     weekend_days: tuple[int, ...] = (6, 0)
     # Threshold used when zeroing small predictions.
     small_prediction_threshold: float = 2.0
-    # Range buckets per group in distributed ranking; None = shuffle partitions.
+    # Ranges that distributed ranking sorts rows into; None leaves it to Spark.
     rank_buckets: int | None = None
-    max_rank_buckets: int = 4096
-    # Groups with fewer distinct values than this are ranked in one bucket.
-    rank_split_min_values: int = 50_000
     seed: int = 42
 
     @property

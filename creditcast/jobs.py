@@ -36,6 +36,7 @@ from creditcast.operators.trim import trim_purchases
 from creditcast.plans.training import history_panel, training_table
 from creditcast.sources.store import store_run_table
 from creditcast.sources.tables import read_all_deliveries, read_sources, read_table
+from creditcast.sources.workspace import materialize
 
 CFG = DEFAULT
 
@@ -167,7 +168,7 @@ RANKED = [
 
 def monthly_activity_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Descending rank of users within each month, ties averaged."""
-    panel = _backfilled_panel(spark, root)
+    panel = materialize(_backfilled_panel(spark, root).select("uid", "month", *RANKED))
     ranks = rank_columns(panel, ["uid", "month"], "month", RANKED, CFG)
     return ranks.select("uid", "month", *[f"{c}_rank" for c in RANKED])
 
@@ -190,8 +191,6 @@ def build_repayment_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cohort_job(spark: SparkSession, root: str, name: str) -> DataFrame:
-    from creditcast.sources.workspace import materialize
-
     keys, tag = co.COHORTS[name]
     panel = materialize(history_panel(read_sources(spark, root), CFG))
     out = co.cohort_deviation(panel, keys, tag)
@@ -661,8 +660,6 @@ def build_all_feature_svd_block(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize_training(spark: SparkSession, root: str) -> DataFrame:
-    from creditcast.sources.workspace import materialize
-
     return materialize(training_table(read_sources(spark, root), CFG))
 
 

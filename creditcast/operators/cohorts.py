@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditcast.operators.ranking import exact_group_medians, join_null_safe
+from creditcast.operators.ranking import exact_group_medians, join_null_safe, means_and_medians
 from creditcast.sources.workspace import materialize
 
 COHORT_MEASURES = (
@@ -83,8 +83,8 @@ def many_cohort_statistics(panel: DataFrame, cohorts: dict, measures=COHORT_MEAS
     """Mean and exact median of every measure for several cohort kinds at once.
 
     ``cohorts`` maps a name to its key columns. The panel is unpivoted once
-    into (cohort name, cohort key, month, measure, value) rows, so one
-    aggregate and one distributed median pass serve every cohort kind.
+    into (cohort name, cohort key, month, measure, value) rows, whose counts
+    are stored once and serve the means and medians of every cohort kind.
     Returns (cohort, cohort_key, month, measure, mean, median).
     """
     items = [
@@ -99,9 +99,7 @@ def many_cohort_statistics(panel: DataFrame, cohorts: dict, measures=COHORT_MEAS
     ]
     long = panel.select("month", F.explode(F.array(*items)).alias("_s")).select("month", "_s.*")
     group = ["cohort", "cohort_key", "month", "measure"]
-    means = long.groupBy(*group).agg(F.avg("value").alias("mean"))
-    medians = exact_group_medians(long, group, ["value"]).withColumnRenamed("median_value", "median")
-    return join_null_safe(means, medians, group, "left")
+    return means_and_medians(long, group, "value")
 
 
 def attach_cohort_statistics(panel: DataFrame, stats: DataFrame, cohorts: dict, tags: dict, measures=COHORT_MEASURES) -> DataFrame:

@@ -1,31 +1,39 @@
 """Ranks and positions over very large groups without a one-task window.
 
 A window ``partitionBy(month).orderBy(value)`` sends a whole month to one
-task. Instead, rows are first counted per distinct value, values are split
-into range buckets by approximate quantiles, and each bucket is ranked on its
-own; a small table of bucket sizes supplies each bucket's offset. The result
-is exact: only the bucket boundaries are approximate, and any boundaries give
-the same ranks.
+task. Instead, rows are sorted into ranges by group and value: a large group,
+or a value that very many rows share, spreads over several partitions, and
+small groups share one. The ranges are stored with their numbers and ranked
+one by one; a small table of their sizes supplies each range's offset within
+its group. The result is exact, wherever the ranges are cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditcast.config import CreditConfig, DEFAULT
+from creditcast.sources.workspace import materialize
 
 
-def _bucket_count(df: DataFrame, cfg: CreditConfig) -> int:
-    """Range buckets per group: the session's shuffle parallelism, so each
-    bucket is about one task's share however large the group grows."""
-    if cfg.rank_buckets:
-        return max(1, min(cfg.max_rank_buckets, cfg.rank_buckets))
-    try:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        parts = 1
-    return max(1, min(cfg.max_rank_buckets, parts))
+def _in_ranges(df: DataFrame, order: list[Column], cfg: CreditConfig) -> DataFrame:
+    """``df`` stored in ranges of ``order``, with the range's number in ``_range``."""
+    parts = [cfg.rank_buckets] if cfg.rank_buckets else []
+    return materialize(df.repartitionByRange(*parts, *order).withColumn("_range", F.spark_partition_id()))
+
+
+def _offsets(ranged: DataFrame, group_cols: list[str], rows: Column) -> DataFrame:
+    """(group, _range) -> the group's rows in earlier ranges and in all ranges."""
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(*group_cols, "_range").agg(rows.alias("_rows"))
+    return sizes.select(
+        *group_cols,
+        "_range",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(group).alias("n_group"),
+    )
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -37,68 +45,34 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _ranked_values(
+    df: DataFrame, group_cols: list[str], value_col: str, descending: bool, cfg: CreditConfig
+) -> DataFrame:
+    """Distinct (group, value) with n_ties, n_before and n_group, the rows of the group."""
+    value = F.col(value_col).desc_nulls_first() if descending else F.col(value_col).asc()
+    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n_ties"))
+    ranged = _in_ranges(counts, [*map(F.col, group_cols), value], cfg)
+    within = Window.partitionBy("_range", *group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.withColumn("_before", F.coalesce(F.sum("n_ties").over(within), F.lit(0)))
+    placed = join_null_safe(ranked, _offsets(ranged, group_cols, F.sum("n_ties")), [*group_cols, "_range"])
+    return placed.select(
+        *group_cols, value_col, "n_ties", (F.col("_offset") + F.col("_before")).alias("n_before"), "n_group"
+    )
+
+
 def value_positions(
     df: DataFrame,
     group_cols: list[str],
     value_col: str,
     descending: bool = False,
     cfg: CreditConfig = DEFAULT,
-    many_groups: bool = False,
 ) -> DataFrame:
     """Distinct (group, value) with ``n_ties`` (rows holding the value) and
-    ``n_before`` (rows of the group strictly before it in the order).
-
-    With ``many_groups`` (many groups, most of them small) only groups with
-    at least ``cfg.rank_split_min_values`` distinct values get bucket bounds;
-    otherwise every group gets them in one aggregate pass.
-    """
-    whole_table = not group_cols
-    if whole_table:
-        df, group_cols = df.withColumn("_all", F.lit(0)), ["_all"]
-    key = -F.col(value_col) if descending else F.col(value_col)
-    counts = (
-        df.select(*group_cols, F.col(value_col).alias("_value"), key.alias("_key"))
-        .groupBy(*group_cols, "_value", "_key")
-        .agg(F.count(F.lit(1)).alias("n_ties"))
-    )
-    n_buckets = _bucket_count(df, cfg)
-    if n_buckets > 1:
-        # Only groups with many distinct values are split into range buckets;
-        # the rest stay whole, which spares a sketch per small group.
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        to_split = counts
-        if many_groups:
-            distinct = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"))
-            large = distinct.where(F.col("_distinct") >= cfg.rank_split_min_values).drop("_distinct")
-            to_split = join_null_safe(counts, large, group_cols, "left_semi")
-        bounds = to_split.groupBy(*group_cols).agg(
-            F.percentile_approx("_key", probs, 10 * n_buckets).alias("_bounds")
-        )
-        bucketed = join_null_safe(counts, bounds, group_cols, "left")
-        bucketed = bucketed.withColumn(
-            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
-        ).drop("_bounds")
-    else:
-        bucketed = counts.withColumn("_bucket", F.lit(0))
-    sizes = bucketed.groupBy(*group_cols, "_bucket").agg(F.sum("n_ties").alias("_bucket_rows"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_bucket_rows").over(
-                Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_bucket_rows")
-    within = Window.partitionBy(*group_cols, "_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn("_before", F.coalesce(F.sum("n_ties").over(within), F.lit(0)))
-    out = join_null_safe(ranked, offsets, [*group_cols, "_bucket"], "left")
-    return out.select(
-        *[g for g in group_cols if not whole_table],
-        F.col("_value").alias(value_col),
-        "n_ties",
-        (F.col("_offset") + F.col("_before")).cast("bigint").alias("n_before"),
-    )
+    ``n_before`` (rows of the group strictly before it in the order)."""
+    if not group_cols:
+        whole = df.withColumn("_all", F.lit(0))
+        return value_positions(whole, ["_all"], value_col, descending, cfg).drop("_all")
+    return _ranked_values(df, group_cols, value_col, descending, cfg).drop("n_group")
 
 
 def average_rank_desc(
@@ -146,54 +120,47 @@ def rank_columns(
     return wide.withColumnsRenamed({c: f"{c}_rank" for c in value_cols})
 
 
-def row_positions(
-    df: DataFrame, group_cols: list[str], order_col: str, cfg: CreditConfig = DEFAULT
+def numbered_rows(
+    df: DataFrame, group_cols: list[str], order: list[Column], cfg: CreditConfig = DEFAULT
 ) -> DataFrame:
-    """Adds ``position``: the 0-based index of each row when the group is
-    sorted by ``order_col`` (which must be unique within the group)."""
-    pos = value_positions(df, group_cols, order_col, cfg=cfg).drop("n_ties")
-    return df.join(pos, [*group_cols, order_col], "left").withColumnRenamed("n_before", "position")
+    """Adds ``position``: the 1-based index of each row when its group is sorted by ``order``."""
+    ranged = _in_ranges(df, [*map(F.col, group_cols), *order], cfg)
+    within = F.row_number().over(Window.partitionBy("_range", *group_cols).orderBy(*order))
+    placed = join_null_safe(
+        ranged.withColumn("_row", within), _offsets(ranged, group_cols, F.count(F.lit(1))), [*group_cols, "_range"]
+    )
+    return placed.select(*df.columns, (F.col("_offset") + F.col("_row")).alias("position"))
 
 
-def exact_group_medians(
-    df: DataFrame, group_cols: list[str], value_cols: list[str], cfg: CreditConfig = DEFAULT
+def means_and_medians(
+    df: DataFrame, group_cols: list[str], value_col: str, cfg: CreditConfig = DEFAULT
 ) -> DataFrame:
-    """(group) -> median_{x} for each x, exact (mean of the two middle values
-    for even counts), NULLs ignored, NULL group keys forming their own group.
-
-    Rows are first counted per distinct value (map-side). A group with fewer
-    distinct values than ``cfg.rank_split_min_values`` takes its median from
-    those (value, count) pairs with ``percentile(value, 0.5, count)``, which
-    holds at most that many pairs in one task. Larger groups locate their
-    middle ranks with range-bucketed positions, so even a group holding most
-    rows is spread over many tasks.
+    """(group) -> mean and exact median (the mean of the two middle values for even counts).
+
+    NULL values are ignored; a NULL group key forms its own group. Both come from
+    one stored table of distinct values and their counts.
     """
-    stacked = df.select(
-        *group_cols,
-        F.explode(
-            F.array(*[F.struct(F.lit(x).alias("_measure"), F.col(x).cast("double").alias("_value")) for x in value_cols])
-        ).alias("_m"),
-    ).select(*group_cols, "_m._measure", "_m._value").where(F.col("_value").isNotNull())
-    keys = [*group_cols, "_measure"]
-    counts = stacked.groupBy(*keys, "_value").agg(F.count(F.lit(1)).alias("_n"))
-    distinct = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
-    limit = cfg.rank_split_min_values
-    small_keys = distinct.where(F.col("_d") < limit).drop("_d")
-    large_keys = distinct.where(F.col("_d") >= limit).drop("_d")
-    small = join_null_safe(counts, small_keys, keys, "left_semi").groupBy(*keys).agg(
-        F.percentile("_value", 0.5, F.col("_n")).alias("_median")
+    known = df.where(F.col(value_col).isNotNull())
+    ranked = _ranked_values(known, group_cols, value_col, False, cfg)
+    value, end = F.col(value_col), F.col("n_before") + F.col("n_ties")
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("n_before") <= place) & (place < end), value))
+
+    last = F.col("n_group") - 1
+    return ranked.groupBy(*group_cols).agg(
+        (F.sum(value * F.col("n_ties")) / F.sum("n_ties")).alias("mean"),
+        ((at(F.floor(last / 2)) + at(F.ceil(last / 2))) / 2).alias("median"),
     )
-    pos = value_positions(join_null_safe(stacked, large_keys, keys, "left_semi"), keys, "_value", cfg=cfg)
-    sizes = pos.groupBy(*keys).agg(F.sum("n_ties").alias("_size"))
-    pos = join_null_safe(pos, sizes, keys)
-    lo = F.floor((F.col("_size") - 1) / 2)
-    hi = F.ceil((F.col("_size") - 1) / 2)
-    end = F.col("n_before") + F.col("n_ties")
-    large = pos.groupBy(*keys).agg(
-        F.max(F.when((F.col("n_before") <= lo) & (lo < end), F.col("_value"))).alias("_lo"),
-        F.max(F.when((F.col("n_before") <= hi) & (hi < end), F.col("_value"))).alias("_hi"),
-    ).select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias("_median"))
-    medians = small.unionByName(large)
+
+
+def exact_group_medians(
+    df: DataFrame, group_cols: list[str], value_cols: list[str], cfg: CreditConfig = DEFAULT
+) -> DataFrame:
+    """(group) -> median_{x} for each x, exact, NULLs ignored."""
+    items = [F.struct(F.lit(x).alias("_measure"), F.col(x).cast("double").alias("_value")) for x in value_cols]
+    stacked = df.select(*group_cols, F.inline(F.array(*items)))
+    medians = means_and_medians(stacked, [*group_cols, "_measure"], "_value", cfg)
     return medians.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("_measure") == x, F.col("_median"))).alias(f"median_{x}") for x in value_cols]
+        *[F.max(F.when(F.col("_measure") == x, F.col("median"))).alias(f"median_{x}") for x in value_cols]
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditcast.config import CreditConfig, DEFAULT
-from creditcast.operators.ranking import value_positions
+from creditcast.operators.ranking import numbered_rows, value_positions
 
 
 def scored_month(scores: DataFrame, cfg: CreditConfig = DEFAULT) -> DataFrame:
@@ -26,39 +26,10 @@ def sorted_positions(preds: DataFrame, cfg: CreditConfig = DEFAULT) -> DataFrame
     """position = 1-based index of each row within its model when ordered by
     target then uid, NULL targets last.
 
-    Computed without a per-model window: the position is the number of rows
-    with a smaller target plus the number of rows with the same target and a
-    smaller uid, each counted by range-bucketed distributed ranking, so a
-    model or a tied value holding most rows is still split across tasks.
+    Rows are sorted in ranges, so a model or a tied value holding most rows is
+    still split across tasks.
     """
-    known = preds.where(F.col("target").isNotNull())
-    by_target = value_positions(known, ["model"], "target", cfg=cfg).select(
-        "model", "target", F.col("n_before").alias("before_target")
-    )
-    by_uid = value_positions(known, ["model", "target"], "uid", cfg=cfg, many_groups=True).select(
-        "model", "target", "uid", F.col("n_before").alias("before_uid")
-    )
-    ranked = (
-        known.join(by_target, ["model", "target"], "left")
-        .join(by_uid, ["model", "target", "uid"], "left")
-        .select("model", "uid", "target", (F.col("before_target") + F.col("before_uid") + 1).alias("position"))
-    )
-    missing = preds.where(F.col("target").isNull())
-    n_known = known.groupBy("model").agg(F.count(F.lit(1)).alias("n_known"))
-    by_uid_null = value_positions(missing, ["model"], "uid", cfg=cfg).select(
-        "model", "uid", F.col("n_before").alias("before_uid")
-    )
-    nulls = (
-        missing.join(by_uid_null, ["model", "uid"], "left")
-        .join(n_known, "model", "left")
-        .select(
-            "model",
-            "uid",
-            "target",
-            (F.coalesce("n_known", F.lit(0)) + F.col("before_uid") + 1).alias("position"),
-        )
-    )
-    return ranked.unionByName(nulls).withColumn("position", F.col("position").cast("bigint"))
+    return numbered_rows(preds, ["model"], [F.col("target").asc_nulls_last(), F.col("uid").asc()], cfg)
 
 
 def missing_predictions(scores: DataFrame, users: DataFrame, cfg: CreditConfig = DEFAULT) -> DataFrame:

@@ -107,7 +107,7 @@ def test_ranks_are_exact_across_many_buckets(spark):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 50, 3000).astype(float)
     df = spark.createDataFrame([(i, 1, float(v)) for i, v in enumerate(vals)], "uid INT, m INT, x DOUBLE")
-    small = CreditConfig(rank_buckets=37, rank_split_min_values=0)
+    small = CreditConfig(rank_buckets=37)
     got = {r["uid"]: r["x_rank"] for r in rank_columns(df, ["uid", "m"], "m", ["x"], small).collect()}
     expected = [float((vals > v).sum()) + ((vals == v).sum() + 1) / 2 for v in vals]
     assert all(abs(got[i] - expected[i]) < 1e-9 for i in range(len(vals)))
@@ -193,7 +193,7 @@ def test_exact_group_medians_match_brute_force(spark):
         g = None if uid % 97 == 0 else g
         rows.append((g, float(rng.integers(0, 40)), None if uid % 13 == 0 else float(rng.lognormal(3, 1))))
     df = spark.createDataFrame(rows, "g INT, a DOUBLE, b DOUBLE")
-    for cfg in (CreditConfig(rank_buckets=16, rank_split_min_values=0), CreditConfig(rank_split_min_values=45)):
+    for cfg in (CreditConfig(rank_buckets=16), CreditConfig()):
         got = {r["g"]: (r["median_a"], r["median_b"]) for r in exact_group_medians(df, ["g"], ["a", "b"], cfg).collect()}
         for g in {r[0] for r in rows}:
             a = [r[1] for r in rows if r[0] == g]
