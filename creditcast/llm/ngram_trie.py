@@ -42,8 +42,10 @@ def _to_words(bits: np.ndarray) -> np.ndarray:
 
 def pack_numbers(values: np.ndarray, width: int) -> np.ndarray:
     """Each number in ``width`` bits, one after the other."""
-    shifts = np.arange(width, dtype=np.uint64)
-    return _to_words((values.astype(np.uint64)[:, None] >> shifts & np.uint64(1)).astype(np.uint8).ravel())
+    bits = np.empty((len(values), width), np.uint8)
+    for i in range(width):
+        bits[:, i] = values >> i & 1
+    return _to_words(bits.ravel())
 
 
 def packed_at(data: np.ndarray, width: int, index: np.ndarray) -> np.ndarray:
