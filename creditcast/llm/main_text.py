@@ -4,7 +4,9 @@ Paragraphs earn points for length and commas, discounted by link density, and
 pass them to the elements around them: all to the parent, half to the next,
 then less and less. The element with the most points, and those siblings that
 earned a fair part of as many, hold the main text. Menus, adverts, forms,
-comments and other parts that are never main text are left out beforehand.
+comments and other parts that are never main text are left out beforehand. A
+part known by its name only is left out unless it holds an article, the main
+element or most of the page's paragraph text.
 
 Defined results: a missing or empty page, or one without text, gives an empty
 text; unclosed and misplaced tags are read as browsers read them, roughly.
@@ -38,7 +40,7 @@ UNWANTED = frozenset(
     "head script style noscript template nav footer aside form button select option textarea input iframe object embed "
     "canvas svg dialog menu noembed noframes audio video fieldset".split()
 )
-#: Words in class names, ids and roles that mark such parts.
+#: Class names, ids and roles that mark such parts.
 UNWANTED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs header masthead footer comment comments disqus respond reply replies cookie cookies "
@@ -97,18 +99,29 @@ def _is_unwanted(tag: str, attributes: str, parent: Element) -> bool:
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-                return True
-        elif tag not in HEADINGS and not UNWANTED_NAMES.isdisjoint(re.findall(r"[a-z]+", value)):
+        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
     return False
 
 
+def _has_unwanted_name(tag: str, attributes: str) -> bool:
+    if not attributes or tag in ROOTS or tag in HEADINGS:
+        return False
+    return any(
+        name.lower() in ("class", "id", "role") and not UNWANTED_NAMES.isdisjoint(value.strip("\"'").lower().split())
+        for name, value in ATTRIBUTE.findall(attributes)
+    )
+
+
 class _Tree:
-    """Builds elements and blocks from a page in one pass."""
+    """Builds elements and blocks from a page in one pass.
+
+    ``named`` has the elements with unwanted names by their place in the page.
+    Those in ``spared`` are read like others; without it, all are.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, spared: set[int] | None = None) -> None:
+        self.spared, self.named, self.n_elements = spared, {}, 0
         self.at = self.top = Element("html")
         self.blocks: list[Block] = []
         self.parts: list[tuple[str, bool]] = []
@@ -136,9 +149,14 @@ class _Tree:
             if tag in ENDS_OPEN:
                 self.close_open(*ENDS_OPEN[tag])
         parent = self.at
-        self.at = Element(
-            tag, parent, parent.unwanted or _is_unwanted(tag, attributes, parent), parent.link or tag == "a"
-        )
+        unwanted = parent.unwanted or _is_unwanted(tag, attributes, parent)
+        named = not unwanted and _has_unwanted_name(tag, attributes)
+        if named and self.spared is not None:
+            unwanted = self.n_elements not in self.spared
+        self.at = Element(tag, parent, unwanted, parent.link or tag == "a")
+        if named:
+            self.named[self.n_elements] = self.at
+        self.n_elements += 1
         parent.children.append(self.at)
 
     def close_open(self, tags: set[str], limits: set[str]) -> None:
@@ -164,8 +182,8 @@ class _Tree:
             self.parts.append((html.unescape(piece) if "&" in piece else piece, self.at.link))
 
 
-def _parse(page: str) -> _Tree:
-    tree, at = _Tree(), 0
+def _parse(page: str, spared: set[int] | None = None) -> _Tree:
+    tree, at = _Tree(spared), 0
     while found := TOKEN.search(page, at):
         tree.text(page[at : found.start()])
         at = found.end()
@@ -186,6 +204,24 @@ def _parse(page: str) -> _Tree:
     return tree
 
 
+def _holding_main_text(tree: _Tree) -> set[int]:
+    """Places of elements with unwanted names that hold an article, the main element or most paragraph text."""
+    sizes: dict[int, int] = {}
+    holders: set[int] = set()
+    total = 0
+    for block in tree.blocks:
+        around = list(block.owner.around())
+        size = len(block.text) if any(e.tag in PARAGRAPHS for e in around) else 0
+        total += size
+        inside = False
+        for element in around:
+            sizes[id(element)] = sizes.get(id(element), 0) + size
+            if inside:
+                holders.add(id(element))
+            inside |= element.tag in ("article", "main")
+    return {place for place, e in tree.named.items() if id(e) in holders or 2 * sizes.get(id(e), 0) > total}
+
+
 def _score(blocks: list[Block]) -> Element | None:
     """Hand the blocks' points up the tree; return the element with the most."""
     best = None
@@ -204,6 +240,8 @@ def _score(blocks: list[Block]) -> Element | None:
 def main_text(page: str | None) -> str:
     """The main text: one paragraph per block, blocks two line feeds apart."""
     tree = _parse(page or "")
+    if tree.named:
+        tree = _parse(page, _holding_main_text(tree))
     best = _score(tree.blocks)
     if best is None:
         return ""

@@ -25,6 +25,15 @@ def test_main_text_of_a_page():
     assert [main_text(x) for x in (None, "", "<p>", "a < b", "<p>only")] == ["", "", "", "a < b", "only"]
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "site has-sidebar", "widget"])
+@pytest.mark.parametrize("inner", ["main", "article", "div"])
+def test_a_wrapper_named_like_a_side_part_keeps_its_article(name, inner):
+    # A page made up for the test.
+    text = "The article, long enough, with commas."
+    page = f"<body><div class='{name}'><{inner}><p>{text}</p></{inner}><div class=sidebar><p>Side</p></div></div></body>"
+    assert main_text(page) == text
+
+
 @pytest.mark.parametrize("n", [0, 1, 40])
 def test_archives_return_every_page(spark, n):
     rows = [(i, f"http://x/{i}\n", [None, "", "Grüße " * 500, f"page {i}"][i % 4]) for i in range(n)]
