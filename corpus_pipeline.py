@@ -25,7 +25,7 @@ def reject_poor_quality(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, also if it has no doc_id."""
     return keep_one_of_each_group(documents)
 
 
@@ -48,9 +48,10 @@ def mask_found_secrets(spark: SparkSession, documents: DataFrame, folder: str) -
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents that the mix takes, with the words taken of each and its first slot."""
-    plan = mix_sources(documents).filter("taken > 0").select("doc_id", "size", "target", "taken", "first_slot")
-    return documents.join(plan, "doc_id")
+    """Documents that the mix takes, with the words taken of each and its first slot; one row for each row taken."""
+    numbered = stored(documents.withColumn("row_no", F.monotonically_increasing_id()), "numbered_documents")
+    plan = mix_sources(numbered, row_no="row_no").filter("taken > 0")
+    return numbered.join(plan.select("row_no", "size", "target", "taken", "first_slot"), "row_no").drop("row_no")
 
 
 STAGES = [

@@ -140,6 +140,7 @@ def mix_sources(
     most_repeats: float = 3.0,
     block_tokens: int = 4096,
     seed: int = 17,
+    row_no: str | None = None,
 ) -> DataFrame:
     """Plan a mix as large as ``documents`` (doc_id, text, source).
 
@@ -148,7 +149,8 @@ def mix_sources(
     small by nature. Returns a row per document: doc_id, source, size,
     source_size, target (its source's tokens in the mix), taken (the
     document's tokens in the mix, repeats counted) and first_slot (where the
-    mix first takes it, null if never).
+    mix first takes it, null if never). If ``row_no`` names a column that numbers
+    the rows, the plan has it too, as row_no.
     """
     spark = documents.sparkSession
     sized = stored(
@@ -156,7 +158,7 @@ def mix_sources(
             "doc_id",
             "source",
             count_words(F.col("text")).alias("size"),
-            F.monotonically_increasing_id().alias("row_no"),
+            (F.col(row_no) if row_no else F.monotonically_increasing_id()).alias("row_no"),
         ),
         "mix_sizes",
     )
@@ -203,5 +205,5 @@ def mix_sources(
         .withColumn("part", F.greatest(F.coalesce(taken, F.lit(0)), F.lit(0)))
         .groupBy("row_no", "doc_id", "source", "size", "source_size", "target")
         .agg(F.sum("part").alias("taken"), F.min(F.when(F.col("part") > 0, F.col("slot"))).alias("first_slot"))
-        .drop("row_no")
+        .drop(*([] if row_no else ["row_no"]))
     )

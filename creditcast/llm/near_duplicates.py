@@ -241,6 +241,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The first document of each near-duplicate group, with all its columns."""
-    first = near_duplicate_groups(documents).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+    """One row of each near-duplicate group, with all its columns: the one with the smallest doc_id.
+
+    Each row counts as a document of its own, also if it has no doc_id or shares
+    it with others; a row without one stays only if no row of its group has one.
+    """
+    numbered = stored(documents.withColumn("row_no", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicate_groups(numbered.select(F.col("row_no").alias("doc_id"), "text"))
+    first = (
+        groups.select(F.col("doc_id").alias("row_no"), "component_id")
+        .join(numbered.select("row_no", "doc_id"), "row_no")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row_no")).alias("first"))
+        .select("first.row_no")
+    )
+    return numbered.join(first, "row_no", "left_semi").select(documents.columns)
