@@ -6,10 +6,13 @@ Parquet table each for documents, pages, benchmark, labels and conversations.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from creditcast.llm import (
     decontamination,
+    language_id,
     language_model,
     main_text,
     mixing,
@@ -110,3 +113,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("held_out", ~F.col("training")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_languages(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The language of each document, learned from the labels of four fifths of them.
+
+    ``vocabulary`` is a rank file of byte-level pieces, by default the one for
+    many languages in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = _table(spark, folder, "documents")
+    model = language_id.learn_languages(documents.filter(~held_out), path)
+    told = language_id.tell_languages(documents.select("doc_id", "text"), model)
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
