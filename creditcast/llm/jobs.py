@@ -17,6 +17,7 @@ from creditcast.llm import (
     main_text,
     mixing,
     near_duplicates,
+    phrases,
     quality,
     repeated_passages,
     secret_scan,
@@ -127,3 +128,8 @@ def document_languages(spark: SparkSession, folder: str, vocabulary: str | None
     model = language_id.learn_languages(documents.filter(~held_out), path)
     told = language_id.tell_languages(documents.select("doc_id", "text"), model)
     return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return phrases.collocations(_table(spark, folder, "documents"))
