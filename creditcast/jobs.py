@@ -528,6 +528,14 @@ def build_weekday_svd_block(spark: SparkSession, root: str) -> DataFrame:
     return store_split(spark, block, "weekday_svd_block", CFG)
 
 
+def weekday_loan_components_scaled(spark: SparkSession, root: str) -> DataFrame:
+    """Three weekday-borrowing components of amounts and counts at equal spread."""
+    from creditcast.plans.blocks import scaled_weekday_block, store_split
+
+    block = scaled_weekday_block(read_table(spark, root, "users"), read_table(spark, root, "loans"), 3, CFG)
+    return store_split(spark, block, "scaled_weekday_block", CFG)
+
+
 # ---------------------------------------------------------------- models
 
 
@@ -603,20 +611,82 @@ def early_stopping_rounds(spark: SparkSession, root: str) -> DataFrame:
 def grid_search_boost(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold MSE of eight regularisation settings; the best is refitted and
     its scored-month predictions written."""
-    from creditcast.plans.models import grid_search, mean_baseline_mse, prepare
+    from creditcast.operators.folds import shuffled_folds
+    from creditcast.plans.boosted_fits import grid_search, grid_settings
+    from creditcast.plans.features import PRESETS, model_table, select_features
     from creditcast.sources.predictions import run_id, write_predictions
     from creditcast.sources.workspace import new_run_dir
 
-    data = prepare(read_sources(spark, root), "grid", "shuffled", 5, CFG)
-    report, best = grid_search(data, 5, CFG.seed)
+    preset = PRESETS["grid"]
+    table = model_table(read_sources(spark, root), preset.blocks, CFG, preset.look_ahead)
+    train = F.col("month").isin(CFG.training_months)
+    folds = shuffled_folds(table.where(train).select("uid", "month"), 5, CFG.seed, CFG)
+    rows = table.join(folds, ["uid", "month"], "left").withColumn("part", F.coalesce("fold", F.lit(5)))
+    report, predictions = grid_search(rows, select_features(table, preset, CFG), grid_settings(), 5, 5)
     run = new_run_dir(spark, "grid_search_boost")
-    preds = best.transform(data.score).select("uid", F.col("prediction").alias("target"))
-    write_predictions(preds, run, "grid_best", run_id())
+    write_predictions(predictions.select("uid", F.col("predict").alias("target")), run, "grid_best", run_id())
     report.write.parquet(f"{run}/settings")
-    spark.createDataFrame([(mean_baseline_mse(data.train, 5),)], "mean_predictor_mse DOUBLE").write.parquet(f"{run}/baseline")
+    table.where(train).agg(F.var_pop("label").alias("mean_predictor_mse")).write.parquet(f"{run}/baseline")
     return report
 
 
+def backtest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The boosted forecast as it would have run in each month, beside what users then borrowed;
+    the RMSE per month is stored with it."""
+    from creditcast.plans.backtest import backtest, monthly_rmse
+    from creditcast.plans.blending import borrowed_next_month
+    from creditcast.sources.workspace import new_run_dir
+
+    src, later = read_sources(spark, root), read_table(spark, root, "later_loans")
+    truth = materialize(borrowed_next_month(src.users, src.loans, later, src.loan_totals, CFG.n_months, CFG))
+    both = replace(src, loans=src.loans.unionByName(later))
+    tested = materialize(backtest(both, truth, CFG.months()[1:], cfg=CFG))
+    monthly_rmse(tested).write.parquet(new_run_dir(spark, "backtest_rmse"))
+    return tested
+
+
+def learn_blend_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The weight of each model in the best blend of out-of-fold predictions; the scored
+    month's predictions are blended by it and written."""
+    from creditcast.plans.blending import learn_blend_weights as _learn
+    from creditcast.plans.ensemble import blend, scored_month
+    from creditcast.plans.evaluation import out_of_fold
+    from creditcast.sources.predictions import run_id, write_predictions
+    from creditcast.sources.workspace import new_run_dir
+
+    scores = read_table(spark, root, "model_scores")
+    learned = _learn(out_of_fold(scores, read_sources(spark, root), CFG))
+    weights = {r["model"]: r["weight"] for r in learned.where("weight > 0").collect()}
+    if weights:
+        blended = blend(scored_month(scores, CFG).dropDuplicates(["model", "uid"]), weights)
+        write_predictions(blended, new_run_dir(spark, "learned_blend"), "learned_blend", run_id())
+    return learned
+
+
+def score_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Every model's scored-month predictions and the blend against what users borrowed."""
+    from creditcast.plans.blending import borrowed_next_month, score_submissions as _score
+
+    src = read_sources(spark, root)
+    truth = borrowed_next_month(src.users, src.loans, read_table(spark, root, "later_loans"), src.loan_totals, 1, CFG)
+    return _score(read_table(spark, root, "model_scores"), truth.select("uid", "real"), BLEND_WEIGHTS, CFG)
+
+
+def scoring_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each activity measure of the scored month has moved from the training months."""
+    from creditcast.plans.drift import drift_report
+
+    return drift_report(read_sources(spark, root), CFG)
+
+
+def reconcile_repayments(spark: SparkSession, root: str) -> DataFrame:
+    """Instalments due against repayments booked, per borrower and month."""
+    from creditcast.plans.reconciliation import reconcile_repayments as _reconcile
+
+    repayments = read_table(spark, root, "repayments")
+    return _reconcile(read_table(spark, root, "loans"), repayments, CFG)
+
+
 def assemble_model_features(spark: SparkSession, root: str) -> DataFrame:
     """Training table + category, click and weekday blocks, pruned for the
     fixed-fold models, missing values 0, one feature vector per user-month."""

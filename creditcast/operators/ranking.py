@@ -164,3 +164,24 @@ def exact_group_medians(
     return medians.groupBy(*group_cols).agg(
         *[F.max(F.when(F.col("_measure") == x, F.col("median"))).alias(f"median_{x}") for x in value_cols]
     )
+
+
+def distribution_gap(
+    df: DataFrame, group_col: str, value_col: str, first: Column, cfg: CreditConfig = DEFAULT
+) -> DataFrame:
+    """(group) -> gap: the largest difference, over all values v, between the shares of
+    rows at or below v among rows where ``first`` holds and among the others.
+
+    Values are sorted in ranges, so no group's values meet in one task. Without
+    rows on one of the two sides the gap is NULL.
+    """
+    counts = df.groupBy(group_col, value_col).agg(F.count_if(first).alias("_a"), F.count_if(~first).alias("_b"))
+    ranged = _in_ranges(counts, [F.col(group_col), F.col(value_col)], cfg)
+    sizes = ranged.groupBy(group_col).agg(F.sum("_a").alias("_all_a"), F.sum("_b").alias("_all_b"))
+    upto = Window.partitionBy("_range", group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    running = ranged.withColumns({"_upto_a": F.sum("_a").over(upto), "_upto_b": F.sum("_b").over(upto)})
+    for side in ("_a", "_b"):
+        earlier = _offsets(ranged, [group_col], F.sum(side)).select(group_col, "_range", F.col("_offset").alias(f"_before{side}"))
+        running = running.join(earlier, [group_col, "_range"])
+    share_a, share_b = (F.try_divide(F.col(f"_before{s}") + F.col(f"_upto{s}"), F.col(f"_all{s}")) for s in ("_a", "_b"))
+    return running.join(sizes, group_col).groupBy(group_col).agg(F.max(F.abs(share_a - share_b)).alias("gap"))

@@ -61,7 +61,9 @@ SCHEMAS: dict[str, StructType] = {
     "model_scores": schema_of(
         "model STRING, uid BIGINT, month DATE, fold INT, target DOUBLE"
     ),
+    "repayments": schema_of("uid BIGINT, due_month STRING, amount DOUBLE, status STRING"),
 }
+SCHEMAS["later_loans"] = SCHEMAS["loans"]
 
 
 def _table_path(root: str, name: str, fmt: str) -> str:

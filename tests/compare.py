@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("users", "loans", "loan_totals", "purchases", "click_log", "model_scores")
+TABLES = ("users", "loans", "loan_totals", "purchases", "click_log", "model_scores", "later_loans", "repayments")
 
 
 def duckdb_result(sql: str, root: str) -> pd.DataFrame:
