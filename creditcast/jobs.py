@@ -559,10 +559,10 @@ def _forecast(spark: SparkSession, root: str, name: str, result) -> DataFrame:
 
 def forecast_gbt_cv(spark: SparkSession, root: str) -> DataFrame:
     """Ten contiguous-fold gradient-boosted tree models, predictions averaged."""
-    from creditcast.plans.models import fixed_fold_cv, gbt_estimator, prepare
+    from creditcast.plans.boosted_fits import GRADIENT_BOOSTING, fold_forecast, model_rows
 
-    data = prepare(read_sources(spark, root), "fixed_folds", "contiguous", 10, CFG)
-    return _forecast(spark, root, "gbt_cv", fixed_fold_cv(data, lambda: gbt_estimator(CFG.seed), 10))
+    rows, feats = model_rows(read_sources(spark, root), "fixed_folds", "contiguous", 10, CFG)
+    return _forecast(spark, root, "gbt_cv", fold_forecast(rows, feats, GRADIENT_BOOSTING, 10, clip=False, seed=CFG.seed))
 
 
 def forecast_random_forest_cv(spark: SparkSession, root: str) -> DataFrame:
@@ -575,58 +575,50 @@ def forecast_random_forest_cv(spark: SparkSession, root: str) -> DataFrame:
 
 def early_stopped_models(spark: SparkSession, root: str):
     """The ten shuffled-fold early-stopped boosting fits of ``root``."""
-    from creditcast.plans.models import EarlyStopping, early_stopped_cv, prepare
+    from creditcast.plans.boosted_fits import EARLY_STOPPED, fold_forecast, model_rows
 
-    data = prepare(read_sources(spark, root), "early_stopped", "shuffled", 10, CFG)
-    return early_stopped_cv(data, 10, EarlyStopping(), CFG.seed)
+    rows, feats = model_rows(read_sources(spark, root), "early_stopped", "shuffled", 10, CFG)
+    return fold_forecast(rows, feats, EARLY_STOPPED, 10, clip=True, seed=CFG.seed)
 
 
 def forecast_early_stopped_boost(spark: SparkSession, root: str) -> DataFrame:
     """Ten shuffled-fold early-stopped boosted models, averaged and clipped at 0;
     fold RMSEs and split-count importances are stored with the predictions."""
-    from creditcast.plans.models import split_importance
+    from creditcast.plans.boosted_fits import split_importance
     from creditcast.sources.workspace import new_run_dir
 
     result = early_stopped_models(spark, root)
     out = _forecast(spark, root, "early_stopped_boost", result)
-    imp = split_importance(spark, result.models, result.features, new_run_dir(spark, "early_stopped_models"))
-    imp.write.parquet(new_run_dir(spark, "split_feature_importance"))
+    split_importance(result.models, result.features).write.parquet(new_run_dir(spark, "split_feature_importance"))
     return out
 
 
 def split_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Each feature's share of splits in the early-stopped fold models, summed over folds."""
-    from creditcast.plans.models import split_importance
-    from creditcast.sources.workspace import new_run_dir
+    from creditcast.plans.boosted_fits import split_importance
 
     result = early_stopped_models(spark, root)
-    return split_importance(spark, result.models, result.features, new_run_dir(spark, "early_stopped_models"))
+    return split_importance(result.models, result.features)
 
 
 def early_stopping_rounds(spark: SparkSession, root: str) -> DataFrame:
     """Per fold: best round, its validation RMSE and the rounds the patience rule fits."""
-    return early_stopped_models(spark, root).rounds
+    return early_stopped_models(spark, root).rounds()
 
 
 def grid_search_boost(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold MSE of eight regularisation settings; the best is refitted and
     its scored-month predictions written."""
-    from creditcast.operators.folds import shuffled_folds
-    from creditcast.plans.boosted_fits import grid_search, grid_settings
-    from creditcast.plans.features import PRESETS, model_table, select_features
+    from creditcast.plans.boosted_fits import grid_search, grid_settings, model_rows
     from creditcast.sources.predictions import run_id, write_predictions
     from creditcast.sources.workspace import new_run_dir
 
-    preset = PRESETS["grid"]
-    table = model_table(read_sources(spark, root), preset.blocks, CFG, preset.look_ahead)
-    train = F.col("month").isin(CFG.training_months)
-    folds = shuffled_folds(table.where(train).select("uid", "month"), 5, CFG.seed, CFG)
-    rows = table.join(folds, ["uid", "month"], "left").withColumn("part", F.coalesce("fold", F.lit(5)))
-    report, predictions = grid_search(rows, select_features(table, preset, CFG), grid_settings(), 5, 5)
+    rows, feats = model_rows(read_sources(spark, root), "grid", "shuffled", 5, CFG)
+    report, predictions = grid_search(rows, feats, grid_settings(), 5, 5)
     run = new_run_dir(spark, "grid_search_boost")
     write_predictions(predictions.select("uid", F.col("predict").alias("target")), run, "grid_best", run_id())
     report.write.parquet(f"{run}/settings")
-    table.where(train).agg(F.var_pop("label").alias("mean_predictor_mse")).write.parquet(f"{run}/baseline")
+    rows.where("part < 5").agg(F.var_pop("label").alias("mean_predictor_mse")).write.parquet(f"{run}/baseline")
     return report
 
 

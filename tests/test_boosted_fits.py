@@ -10,7 +10,8 @@ from creditcast import jobs
 from creditcast.config import DEFAULT
 from creditcast.operators.trees import Boosting, TreeModel, boost
 from creditcast.plans.backtest import backtest, known_by
-from creditcast.plans.boosted_fits import Fit, grid_search, pack_rows, predict_parts
+from creditcast.plans.boosted_fits import Fit, fold_forecast, grid_search, pack_rows, predict_parts, split_importance
+from creditcast.sources.workspace import work_root
 from tests.helpers import sources
 
 
@@ -35,7 +36,7 @@ def test_best_split_equals_trying_every_cut():
     binned = draw.integers(0, 9, (60, 4)).astype(np.uint8)
     labels = binned[:, 2] % 5 + draw.normal(size=60)
     how = Boosting(1, 1.0, 1, 1.0, 1.0, least_rows=4, l1=0.7, l2=1.3)
-    model = boost(binned, labels, how)
+    model, _ = boost(binned, labels, how)
     errors = labels - labels.mean()
 
     def leaf(rows):
@@ -57,7 +58,7 @@ def test_best_split_equals_trying_every_cut():
 
 def test_splits_below_the_least_gain_are_not_made():
     binned = np.arange(50, dtype=np.uint8)[:, None]
-    flat = boost(binned, binned[:, 0] / 50.0, Boosting(5, least_gain=1e6))
+    flat, _ = boost(binned, np.arange(50) / 50, Boosting(5, row_share=1.0, least_gain=1e6))
     assert flat.predict(binned) == pytest.approx(np.full(50, 0.49))
 
 
@@ -84,6 +85,29 @@ def test_predictions_do_not_depend_on_the_layout_of_rows(planted):
     assert run(planted) == pytest.approx(run(planted.orderBy(F.desc("d")).repartition(5)))
 
 
+def test_patience_keeps_the_trees_up_to_the_best_round():
+    x, y = made_up(400, 1)
+    binned = np.clip((x + 3) * 10, 0, 60).astype(np.uint8)
+    how = Boosting(300, 0.4, 4, patience=6)
+    model, curve = boost(binned[:200], y[:200], how, watched=(binned[200:], y[200:]))
+    best = int(np.argmin(curve))
+    assert len(model.features) == best + 1 and len(curve) == best + 7
+    assert np.mean((model.predict(binned[200:]) - y[200:]) ** 2) == pytest.approx(curve[best])
+
+
+@pytest.mark.parametrize("block_rows", [1 << 18, 300])
+def test_folds_beat_the_mean_and_the_planted_feature_splits_most(planted, block_rows):
+    how = Boosting(60, 0.2, 3, patience=5)
+    result = fold_forecast(planted, list("abcd"), how, 3, clip=True, block_rows=block_rows)
+    assert all(r["rmse"] < 0.6 * r["mean_rmse"] for r in result.fold_report.collect())
+    assert result.predictions.where("target >= 0").count() == 100
+    for r in result.rounds().collect():
+        assert 1 <= r["best_round"] <= r["rounds_fit"] <= 60 and r["best_rmse"] > 0
+    importance = {r["feature"]: r["importance"] for r in split_importance(result.models, list("abcd")).collect()}
+    assert sum(importance.values()) == pytest.approx(3) and importance["c"] == 0
+    assert min(importance["a"], importance["b"]) > importance["d"]
+
+
 def test_later_events_change_no_earlier_prediction(spark):
     # Made-up borrowers: every third one borrows more each month.
     users = [(u, 20 + 5 * (u % 4), 1 + u % 2, date(2015, 9, 1), 5000.0) for u in range(60)]
@@ -112,6 +136,15 @@ def test_backtest_beats_chance_in_every_month(spark, sf001):
         assert r["n"] == users and r["corr"] > 0.1
 
 
+def test_boosted_forecasts_beat_the_training_mean(spark, sf001):
+    for forecast in (jobs.forecast_gbt_cv, jobs.forecast_early_stopped_boost):
+        assert forecast(spark, sf001).where("target IS NOT NULL").count() == jobs.read_table(spark, sf001, "users").count()
+    root = work_root(spark)
+    for job in ("gbt_cv", "early_stopped_boost"):
+        scores = spark.read.parquet(f"{root}/{job}/*/cv_rmse").first()
+        assert scores["cv_rmse"] < scores["mean_predictor_rmse"]
+
+
 def test_events_without_a_time_stay_known(spark):
     src = sources(spark, loans=[(1, "unknown", 5.0, 1), (1, "2016-12-01", 5.0, 1), (1, None, 5.0, 1)])
     assert known_by(src, DEFAULT).loans.count() == 2

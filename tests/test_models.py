@@ -7,16 +7,7 @@ from pyspark.sql import functions as F
 
 from creditcast.operators.encoding import add_noise
 from creditcast.operators.folds import shuffled_folds
-from creditcast.plans.models import (
-    EarlyStopping,
-    ModelData,
-    early_stopped_cv,
-    fixed_fold_cv,
-    forest_estimator,
-    gbt_estimator,
-    split_importance,
-    stopping_point,
-)
+from creditcast.plans.models import ModelData, fixed_fold_cv, forest_estimator
 
 
 @pytest.fixture(scope="module")
@@ -36,40 +27,12 @@ def planted(spark):
     return ModelData(train, score, ["x0", "x1", "x2"])
 
 
-def test_boosted_folds_beat_the_mean_and_score_every_row(planted):
-    res = fixed_fold_cv(planted, lambda: gbt_estimator(42, maxIter=10, maxDepth=3), 3, parallelism=3)
-    rep = res.fold_report.collect()
-    assert np.mean([r["rmse"] for r in rep]) < np.mean([r["mean_rmse"] for r in rep])
-    assert res.predictions.count() == 50 and res.predictions.where(F.col("target").isNull()).count() == 0
-
-
 def test_forest_folds_beat_the_mean(planted):
     res = fixed_fold_cv(planted, lambda: forest_estimator(42, numTrees=10, maxDepth=4), 3, parallelism=3)
     rep = res.fold_report.collect()
     assert np.mean([r["rmse"] for r in rep]) < np.mean([r["mean_rmse"] for r in rep])
 
 
-def test_early_stopping_laws_and_importance(spark, planted, tmp_path):
-    es = EarlyStopping(max_rounds=40, patience=5, first_chunk=10, max_depth=3, step_size=0.3)
-    res = early_stopped_cv(planted, 3, es, 42, parallelism=3)
-    for r in res.rounds.collect():
-        assert 1 <= r["best_round"] <= r["rounds_fit"] <= es.max_rounds
-    assert res.predictions.where(F.col("target") < 0).count() == 0
-    imp = {r["feature"]: r["importance"] for r in split_importance(spark, res.models, planted.features, str(tmp_path)).collect()}
-    assert set(imp) == {"x0", "x1", "x2"}
-    assert sum(imp.values()) == pytest.approx(3.0)
-    assert max(imp, key=imp.get) == "x0"
-
-
-def test_boosting_stops_before_a_later_lower_dip():
-    # A made-up curve: best at round 3 within reach, a lower dip that patience never sees.
-    curve = [5.0, 4.0, 3.0, *[3.5] * 10, 1.0, 2.0]
-    end = stopping_point(curve, 10)
-    assert (end.best_round, end.best_rmse, end.rounds_fit, end.stopped) == (3, 3.0, 13, True)
-    late = stopping_point(curve, 11)
-    assert (late.best_round, late.rounds_fit, late.stopped) == (14, 15, False)
-
-
 def test_noise_is_key_derived(spark):
     df = spark.createDataFrame([(i, 10.0) for i in range(2000)], "uid BIGINT, x DOUBLE")
     a = {r["uid"]: r["x_noisy"] for r in add_noise(df, "x", 0.1, ["uid"], 42).collect()}
