@@ -1,6 +1,7 @@
 """Pages, archives, chats and tries: exact round trips and planted structure."""
 
 import os
+import time
 import uuid
 
 import numpy as np
@@ -34,6 +35,41 @@ def test_a_wrapper_named_like_a_side_part_keeps_its_article(name, inner):
     assert main_text(page) == text
 
 
+LONG = "A paragraph of the article, long enough to count, with several commas, as is usual."
+
+
+# Pages made up for the test, each with the blocks that are its main text.
+@pytest.mark.parametrize(
+    "page, blocks",
+    [
+        (f"<div><p title=\"5\" tall\">One</p><p>{LONG}</p><p class='x'>\"Three\"</p></div>", ["One", LONG, '"Three"']),
+        (f"<main><article><p>{LONG}</p></article><article><p>{LONG} Too.</p></article></main>", [LONG, f"{LONG} Too."]),
+        (f"<div id=post><div><p>{LONG}</p></div><div><p>{LONG}</p></div><div><p>The end.</p></div></div>", [LONG, LONG, "The end."]),
+        (f"<div><p>{LONG}</p><p><a href=x>See the whole report</a></p><p>{LONG}</p></div>", [LONG, "See the whole report", LONG]),
+        (f"<div><p>{LONG}</p><ul><li><a href=x>Home</a><li><a href=y>About us</a></ul></div>", [LONG]),
+        (f"<div><p>{LONG}</p><ul><li><a href=x>A source</a><li>and a longer remark, without a link</ul></div>",
+         [LONG, "A source", "and a longer remark, without a link"]),
+    ],
+)
+def test_the_whole_article_is_kept(page, blocks):
+    assert main_text(f"<body>{page}</body>") == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("name", ["comment-list", "comments-area", "cookie-notice", "related-posts", "site-footer"])
+@pytest.mark.parametrize("inner", ["p", "article class=comment-body"])
+def test_side_parts_with_compound_names_are_left_out(name, inner):
+    # A page made up for the test.
+    side = f"<div class={name}><{inner}>Somebody, somewhere, says this.</div>"
+    assert main_text(f"<body><div><h1>Head</h1><p>{LONG}</p><p>{LONG}</p>{side}</div></body>") == f"Head\n\n{LONG}\n\n{LONG}"
+
+
+@pytest.mark.parametrize("piece", ["<div><p>x</p>", "<b>x", "<ul><li>x", "<a ", "<div class=ad><p>x"])
+def test_badly_nested_pages_take_linear_time(piece):
+    start = time.perf_counter()
+    main_text(piece * 80_000)
+    assert time.perf_counter() - start < 10
+
+
 @pytest.mark.parametrize("n", [0, 1, 40])
 def test_archives_return_every_page(spark, n):
     rows = [(i, f"http://x/{i}\n", [None, "", "Grüße " * 500, f"page {i}"][i % 4]) for i in range(n)]
