@@ -45,12 +45,11 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def find_benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """Benchmark windows in ``documents`` (doc_id, text), verified word by word.
+def _rows_with_hits(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each of ``documents`` whole, as ``row``, with n_words, hit_words and items.
 
-    Returns a row per document: doc_id, n_words, hit_words (sorted 1-based
-    positions of covered words) and items (sorted ids, as text, of the items
-    with windows in the document).
+    Rows that share a doc_id, or lack one, get each other's hits, but only those
+    remain that a row's own words confirm.
     """
     windows = benchmark_windows(benchmark, window_words).persist()
     lengths = {r["length"]: r["n"] for r in windows.groupBy("length").agg(F.count("*").alias("n")).collect()}
@@ -68,12 +67,13 @@ def find_benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words
             .select("doc_id", F.struct((F.col("at") + 1).alias("at"), "length", "window", "items").alias("hit"))
         )
         found = hits if found is None else found.unionByName(hits)
+    rows = documents.select(F.struct("*").alias("row"))
     if found is None:
         none = "array<struct<at:int,length:int,window:string,items:array<string>>>"
-        matched = documents.select("doc_id", "text", F.lit(None).cast(none).alias("hits"))
+        matched = rows.withColumn("hits", F.lit(None).cast(none))
     else:
         per_document = found.groupBy("doc_id").agg(F.collect_list("hit").alias("hits"))
-        matched = documents.select("doc_id", "text").join(per_document, "doc_id", "left")
+        matched = rows.join(per_document, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
 
     verified = F.filter(
         F.coalesce("hits", F.array()),
@@ -81,10 +81,10 @@ def find_benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words
     )
     covered = F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["length"] - 1))
     return (
-        matched.withColumn("words", alphanumeric_words(F.col("text")))
+        matched.withColumn("words", alphanumeric_words(F.col("row.text")))
         .withColumn("hits", verified)
         .select(
-            "doc_id",
+            "row",
             F.size("words").cast("long").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(covered))).alias("hit_words"),
             F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["items"])))).alias("items"),
@@ -92,8 +92,17 @@ def find_benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words
     )
 
 
+def find_benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """Benchmark windows in ``documents`` (doc_id, text), verified word by word.
+
+    Returns a row per document: doc_id, n_words, hit_words (sorted 1-based
+    positions of covered words) and items (sorted ids, as text, of the items
+    with windows in the document).
+    """
+    found = _rows_with_hits(documents.select("doc_id", "text"), benchmark, window_words)
+    return found.select("row.doc_id", "n_words", "hit_words", "items")
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The documents without any benchmark window, with all their columns."""
-    hits = find_benchmark_hits(documents, benchmark, window_words)
-    dirty = hits.filter(F.size("hit_words") > 0).select("doc_id").distinct()
-    return documents.join(dirty, "doc_id", "left_anti").select(documents.columns)
+    """The documents without any benchmark window, with all their columns; each row is judged by its own text."""
+    return _rows_with_hits(documents, benchmark, window_words).filter(F.size("hit_words") == 0).select("row.*")

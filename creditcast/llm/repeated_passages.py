@@ -13,7 +13,8 @@ anchors, so a window whose anchor occurs once in the collection cannot repeat.
 Only the other windows are sent on.
 
 Defined results: a missing text has no words; a text shorter than a window is
-kept whole; rows with the same doc_id count as one document.
+kept whole; rows with the same doc_id count as one document, and so do rows
+without one: a place that repeats in one of them is cut from all.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from creditcast.llm.word_arrays import WordStretch, sliding, word_stretches
 
 ANCHOR_WORDS = 6
+#: Stands for a missing doc_id while texts are compared, after all others.
+NO_ID = (1 << 63) - 1
 #: Windows that a task compares among themselves before it sends them on.
 LOCAL_WINDOWS = 1 << 20
 
@@ -121,8 +124,8 @@ def _without_repeats(window_words: int):
                 n_words.append(len(words))
                 if runs.is_valid:
                     spans = runs.values
-                    start = spans.field(0).to_numpy()
-                    end = start + spans.field(1).to_numpy() + window_words - 1
+                    start = np.minimum(spans.field(0).to_numpy(), len(words))
+                    end = np.minimum(start + spans.field(1).to_numpy() + window_words - 1, len(words))
                     depth = np.zeros(len(words) + 1, np.int64)
                     np.add.at(depth, start, 1)
                     np.add.at(depth, end, -1)
@@ -143,7 +146,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     Returns doc_id, n_words, n_removed and kept_text, the words left, joined by
     one space.
     """
-    texts = documents.select("doc_id", "text")
+    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     anchors = texts.mapInArrow(_anchors(window_words), "anchor long, doc_id long")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     marks = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
@@ -161,4 +164,4 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     # The same join as above, so Spark reuses the exchange of the texts.
     return texts.join(repeats, "doc_id", "left").mapInArrow(
         _without_repeats(window_words), "doc_id long, n_words long, n_removed long, kept_text string"
-    )
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -122,17 +122,20 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = ALL_RULES)
     """All of ``documents`` (doc_id, text and any others) with a column ``secrets``.
 
     ``secrets`` lists start, order (the rule's place in ``rules``), kind and
-    end of each finding, sorted.
+    end of each finding, sorted. It replaces a column of that name. A document
+    without a doc_id is not in the index, so all rules are tried on it.
     """
-    kinds = candidate_documents(documents, rules).withColumnRenamed("kinds", "candidate_kinds")
-    joined = documents.join(kinds, "doc_id", "left")
-    text, spans = whole(F.col("text")), []
+    kinds = candidate_documents(documents.select("doc_id", "text"), rules).withColumnRenamed("doc_id", "found_id")
+    joined = documents.select(F.struct("*").alias("row")).join(kinds, F.col("row.doc_id") == F.col("found_id"), "left")
+    text, spans = whole(F.col("row.text")), []
     for order, rule in enumerate(rules):
         worth = text.rlike(rule.pattern)
         if mandatory_trigrams(rule.pattern):
-            worth = F.coalesce(F.array_contains("candidate_kinds", rule.kind), F.lit(False)) & worth
+            listed = F.coalesce(F.array_contains("kinds", rule.kind), F.col("row.doc_id").isNull())
+            worth = listed & worth
         spans.append(F.when(worth, rule_spans(text, rule, order)).otherwise(F.array()))
-    return joined.select(*[joined[c] for c in documents.columns], F.array_sort(F.concat(*spans)).alias("secrets"))
+    others = [F.col(f"row.`{c}`") for c in documents.columns if c != "secrets"]
+    return joined.select(*others, F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
 def spans_text(spans: Column) -> Column:
