@@ -36,15 +36,12 @@ def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: s
 
 def mask_found_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Put a mask in place of each secret; every document stays."""
-    found = find_secrets(documents)
-    masked = found.withColumn(
-        "text",
-        F.when(F.size("secrets") > 0, mask_secrets(F.col("text"), F.col("secrets"))).otherwise(F.col("text")),
-    )
-    counted = masked.withColumn(
-        "n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-    )
-    return counted.select(documents.columns)
+    found = find_secrets(documents.select("doc_id", "text", F.struct("*").alias("whole_row")))
+    masked = mask_secrets(F.col("text"), F.col("secrets"))
+    changed = F.col("whole_row").withField("text", masked)
+    if "n_chars" in documents.columns:
+        changed = changed.withField("n_chars", F.length(masked).cast(documents.schema["n_chars"].dataType))
+    return found.select(F.when(F.size("secrets") > 0, changed).otherwise(F.col("whole_row")).alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
