@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from creditcast.llm.storage import stored
-from creditcast.llm.wording import count_words
+from creditcast.llm.wording import count_words, first_words
 
 #: Slots that one window partition ranks.
 SLOTS_PER_CHUNK = 1 << 16
@@ -207,3 +207,37 @@ def mix_sources(
         .agg(F.sum("part").alias("taken"), F.min(F.when(F.col("part") > 0, F.col("slot"))).alias("first_slot"))
         .drop(*([] if row_no else ["row_no"]))
     )
+
+
+def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+    """Carry out the mix of ``mix_sources``: the rows of ``documents``, as often as the mix takes them.
+
+    A document taken 2.4 times comes out twice whole and once cut after the words
+    that are left; only the last document of a source is ever cut, so the words per
+    source are those of the plan. All columns stay, and ``mix`` tells how a row was
+    taken: size, target, taken, first_slot (as in the plan), copy (from 1) and words
+    (those of this row). An input column named ``mix`` gives way to it. Where a text
+    is cut, ``n_chars`` follows if there is one. Documents that the mix never takes
+    are left out.
+    """
+    columns = [c for c in documents.columns if c != "mix"]
+    numbered = stored(
+        documents.select(F.monotonically_increasing_id().alias("row_no"), F.struct(*columns).alias("row")),
+        "numbered_documents",
+    )
+    plan = mix_sources(numbered.select("row_no", "row.doc_id", "row.text", "row.source"), row_no="row_no", **options)
+    copies = (
+        plan.filter("taken > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+        .withColumn("words", F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")))
+        .select("row_no", F.struct("size", "target", "taken", "first_slot", "copy", "words").alias("mix"))
+    )
+    cut = F.col("row").withField("text", first_words(F.col("row.text"), F.col("mix.words")))
+    if "n_chars" in columns:
+        cut = cut.withField("n_chars", F.length(cut["text"]).cast(documents.schema["n_chars"].dataType))
+    whole_row = F.col("mix.words") == F.col("mix.size")
+    return (
+        numbered.join(copies, "row_no")
+        .select(F.when(whole_row, F.col("row")).otherwise(cut).alias("row"), "mix")
+        .select("row.*", "mix")
+    )

@@ -167,17 +167,14 @@ def verdict(rules: list[Rule]) -> Column:
     return decision.otherwise(F.lit(True))
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judge ``documents`` (doc_id, text) by rules learned from ``labels`` (doc_id, quality).
+def with_base_verdict(statistics: DataFrame) -> DataFrame:
+    """Add ``base_failed``: under 50 words, or more than half of the words in repeated 3-word windows."""
+    repeated = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
+    return statistics.withColumn("base_failed", (F.col("n_words") < 50) | repeated)
 
-    Texts of under 50 words, or with more than half of their words in repeated
-    3-word windows, fail outright (``base_failed``); the learned list decides
-    on the others. Returns the text statistics, base_failed and kept.
-    """
-    statistics = stored(text_statistics(documents), "text_statistics").withColumn(
-        "base_failed",
-        (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-    )
+
+def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
+    """Rules learned from the labelled rows of ``statistics`` that do not fail outright."""
     labelled = stored(
         statistics.filter(~F.col("base_failed"))
         .join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
@@ -185,5 +182,32 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .drop("quality"),
         "labelled_statistics",
     )
-    rules = learn_rules(labelled)
+    return learn_rules(labelled)
+
+
+def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Judge ``documents`` (doc_id, text) by rules learned from ``labels`` (doc_id, quality).
+
+    Texts of under 50 words, or with more than half of their words in repeated
+    3-word windows, fail outright (``base_failed``); the learned list decides
+    on the others. Returns the text statistics, base_failed and kept.
+    """
+    statistics = with_base_verdict(stored(text_statistics(documents), "text_statistics"))
+    rules = rules_from_labels(statistics, labels)
     return statistics.withColumn("kept", ~F.col("base_failed") & verdict(rules))
+
+
+def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass ``judge_quality``, with all their columns.
+
+    Each row is judged by its own text, also if it shares its doc_id or has
+    none. Rules are learned from the labelled documents first, so that all
+    others are read once and no text is shuffled. Verdicts are stored beside
+    the rows, as a filter on them would be computed together with the counts.
+    """
+    labelled = documents.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    rules = rules_from_labels(with_base_verdict(stored(text_statistics(labelled), "text_statistics")), labels)
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    judged = with_base_verdict(text_statistics(rows, "row"))
+    verdicts = judged.select("row", (~F.col("base_failed") & verdict(rules)).alias("kept"))
+    return stored(verdicts, "quality_verdicts").filter("kept").select("row.*")

@@ -69,8 +69,8 @@ def _with_repeat_words(documents: DataFrame) -> DataFrame:
     )
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """Counts for each row of ``documents`` (doc_id, text).
+def text_statistics(documents: DataFrame, *carried: str) -> DataFrame:
+    """Counts for each row of ``documents`` (doc_id, text), beside the columns ``carried``.
 
     Returns doc_id, n_words, word_chars (characters in words), n_symbols (of
     ``#*$%&|<>``), n_marks (ASCII punctuation), n_capitals (``A-Z``), n_lines
@@ -81,10 +81,11 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = (
-        documents.select("doc_id", whole(text).alias("text"))
+        documents.select("doc_id", *carried, whole(text).alias("text"))
         .withColumn("lines", lines)
         .select(
             "doc_id",
+            *carried,
             words(text).alias("tokens"),
             (F.length(text) - count(r"[\x20\x09-\x0D]")).alias("word_chars"),
             count(r"[#*$%&|<>]").alias("n_symbols"),

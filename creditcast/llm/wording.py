@@ -25,6 +25,13 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(whole(text), BLANK + "+"), "")
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its ``n``-th word (all of it if there are fewer); blanks stay as they are."""
+    word = r"(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++)"
+    # Possessive, so that long texts need no deep stack.
+    return F.regexp_substr(whole(text), F.concat(F.lit(f"^{word}{{0,"), n.cast("string"), F.lit("}+")))
+
+
 def lower_ascii(text: Column) -> Column:
     """``A-Z`` in lower case, every other character unchanged."""
     return F.translate(whole(text), UPPER, LOWER)
