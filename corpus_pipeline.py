@@ -10,18 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from creditcast.llm.decontamination import drop_contaminated
-from creditcast.llm.mixing import mix_sources
+from creditcast.llm.mixing import mixed_documents
 from creditcast.llm.near_duplicates import keep_one_of_each_group
-from creditcast.llm.quality import judge_quality
+from creditcast.llm.quality import keep_good_documents
 from creditcast.llm.secret_scan import find_secrets, mask_secrets
 from creditcast.llm.storage import stored
 
 
 def reject_poor_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the learned quality rules reject."""
-    judged = judge_quality(documents, spark.read.parquet(f"{folder}/labels.parquet"))
-    rejected = judged.filter(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    return keep_good_documents(documents, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -45,10 +43,8 @@ def mask_found_secrets(spark: SparkSession, documents: DataFrame, folder: str) -
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents that the mix takes, with the words taken of each and its first slot; one row for each row taken."""
-    numbered = stored(documents.withColumn("row_no", F.monotonically_increasing_id()), "numbered_documents")
-    plan = mix_sources(numbered, row_no="row_no").filter("taken > 0")
-    return numbered.join(plan.select("row_no", "size", "target", "taken", "first_slot"), "row_no").drop("row_no")
+    """The documents as often as the mix takes them, so that each source's words come to its target."""
+    return mixed_documents(documents)
 
 
 STAGES = [
