@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from creditcast import jobs
+from creditcast.operators.svd import project_sparse, sparse_right_singular_vectors
 
 PARSE = "CASE WHEN regexp_full_match(COL, '\\d{4}-\\d{2}-\\d{2}( \\d{2}:\\d{2}:\\d{2})?') THEN try_cast(COL AS TIMESTAMP) END"
 SPINE = """SELECT u.uid, m.month FROM read_parquet('{root}/users.parquet') u,
@@ -66,3 +67,28 @@ def test_block_matches_numpy(spark, data_dir, job, sql, prefix, which):
     scale = max(1.0, float(np.abs(m).max()))
     for j, exp in enumerate(_expected(m, 3)):
         assert np.max(np.abs(got[f"{prefix}{j}"].to_numpy() - exp)) <= 1e-7 * scale * max(1.0, np.abs(exp).max())
+
+
+@pytest.mark.parametrize("n_items,n_rows", [(30, 200), (400, 3000), (50_000, 400)])
+def test_components_over_vocabularies_of_any_size(spark, n_items, n_rows):
+    draw = np.random.default_rng(n_items)
+    x = np.zeros((n_rows, n_items))
+    for row in x:  # few items a row, low ones more often
+        row[(n_items * draw.random(12) ** 3).astype(int)] = draw.integers(1, 9, 12)
+    rows = [([int(i) for i in np.flatnonzero(r)], r[r > 0].tolist()) for r in x]
+    df = spark.createDataFrame(rows, "items array<int>, vals array<double>")
+    v, s = sparse_right_singular_vectors(df, "items", "vals", n_items, 3)
+    expected = np.linalg.eigvalsh(x @ x.T if n_rows < n_items else x.T @ x)[::-1]
+    assert s == pytest.approx(np.sqrt(expected[:3]), rel=1e-9)
+    assert np.linalg.norm(x.T @ (x @ v) - v * s**2) <= 1e-7 * s[0] ** 2
+    assert v.T @ v == pytest.approx(np.eye(3), abs=1e-9)
+    got = np.array(df.select(*project_sparse("items", "vals", v, "c")).collect())
+    assert np.sort(got, axis=0) == pytest.approx(np.sort(x @ v, axis=0), abs=1e-8)
+
+
+def test_components_of_few_or_no_rows(spark):
+    df = spark.createDataFrame([([1], [2.0]), ([1], [1.0])], "items array<int>, vals array<double>")
+    v, s = sparse_right_singular_vectors(df, "items", "vals", 60, 3)
+    assert s == pytest.approx([5**0.5, 0, 0]) and v[1, 0] == pytest.approx(1) and not v[:, 1:].any()
+    v, s = sparse_right_singular_vectors(df.limit(0), "items", "vals", 60, 3)
+    assert not v.any() and not s.any()
