@@ -692,22 +692,13 @@ def assemble_model_features(spark: SparkSession, root: str) -> DataFrame:
 def constant_feature_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every numeric training-table feature with its training-month range and
     whether it is constant there (and so dropped before modelling)."""
-    from creditcast.plans.features import NOT_FEATURES
+    from creditcast.plans.features import NOT_FEATURES, feature_ranges
 
     table = training_table(read_sources(spark, root), CFG)
     numeric = {"int", "bigint", "double"}
     cols = [f.name for f in table.schema.fields if f.name not in NOT_FEATURES and f.dataType.simpleString() in numeric]
     train = table.where(F.col("month").isin(CFG.training_months))
-    stats = train.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])
-        ).alias("s")
-    ).select("s.*")
-    return stats.groupBy("feature").agg(
-        F.min("v").alias("min_value"), F.max("v").alias("max_value")
-    ).withColumn(
-        "constant", F.col("min_value").isNull() | (F.col("min_value") == F.col("max_value"))
-    )
+    return feature_ranges(train, cols)
 
 
 def build_all_feature_svd_block(spark: SparkSession, root: str) -> DataFrame:
