@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from creditcast import jobs
 from creditcast.config import DEFAULT
-from creditcast.operators.trees import Boosting, TreeModel, boost
+from creditcast.operators.trees import Boosting, Forest, TreeModel, boost, grow_forest
 from creditcast.plans.backtest import backtest, known_by
-from creditcast.plans.boosted_fits import Fit, fold_forecast, grid_search, pack_rows, predict_parts, split_importance
+from creditcast.plans.boosted_fits import Fit, fold_forecast, grid_search, learn_fits, pack_rows, predict_parts, split_importance
 from creditcast.sources.workspace import work_root
 from tests.helpers import sources
 
@@ -56,6 +56,46 @@ def test_best_split_equals_trying_every_cut():
     assert TreeModel.unpack(model.pack()).predict(binned) == pytest.approx(labels.mean() + np.where(left, *model.values[0]))
 
 
+def test_deep_trees_split_every_node_as_if_it_were_alone():
+    draw = np.random.default_rng(8)
+    binned = draw.integers(0, 12, (700, 5)).astype(np.uint8)
+    labels = binned[:, 0] * (binned[:, 1] > 4) + draw.normal(size=700)
+    how = Boosting(1, 1.0, 4, 1.0, 1.0, least_rows=9)
+    tree = boost(binned, labels, how)[0]
+
+    def best_error(rows, depth):
+        cuts = [(f, b) for f in range(5) for b in range(11)] if depth < how.depth else []
+        found = {}
+        for f, b in cuts:
+            left = binned[rows, f] <= b
+            if min(left.sum(), (~left).sum()) >= how.least_rows:
+                found[f, b] = labels[rows][left].var() * left.sum() + labels[rows][~left].var() * (~left).sum()
+        if not found:
+            return labels[rows].var() * len(rows)
+        f, b = min(found, key=found.get)
+        left = binned[rows, f] <= b
+        return best_error(rows[left], depth + 1) + best_error(rows[~left], depth + 1)
+
+    assert ((tree.predict(binned) - labels) ** 2).sum() == pytest.approx(best_error(np.arange(700), 0), rel=1e-5)
+
+
+def test_forest_is_the_mean_of_trees_with_enough_rows_in_each_leaf():
+    x, y = made_up(2000, 4)
+    binned = np.clip((x + 3) * 10, 0, 60).astype(np.uint8)
+    forest = grow_forest(binned[:1500], y[:1500], Forest(30, 7))
+    assert np.mean((forest.predict(binned[1500:]) - y[1500:]) ** 2) < 0.1 * y.var()
+    lone = grow_forest(binned[:8], y[:8], Forest(3, 4, least_rows=5))
+    assert len(np.unique(lone.predict(binned[:8]))) == 1
+
+
+def test_each_fit_gets_a_task_of_its_own(planted, spark):
+    packed, blocks = pack_rows(planted, list("abcd"), 300)
+    fits = [Fit(Boosting(1, 0.1, 1), tuple(p for p in range(3) if p != fold), (fold,)) for fold in range(3)]
+    models = learn_fits(packed, blocks, 4, fits)
+    per_file = models.groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 3 * blocks
+
+
 def test_splits_below_the_least_gain_are_not_made():
     binned = np.arange(50, dtype=np.uint8)[:, None]
     flat, _ = boost(binned, np.arange(50) / 50, Boosting(5, row_share=1.0, least_gain=1e6))
@@ -137,10 +177,10 @@ def test_backtest_beats_chance_in_every_month(spark, sf001):
 
 
 def test_boosted_forecasts_beat_the_training_mean(spark, sf001):
-    for forecast in (jobs.forecast_gbt_cv, jobs.forecast_early_stopped_boost):
+    for forecast in (jobs.forecast_gbt_cv, jobs.forecast_early_stopped_boost, jobs.forecast_random_forest_cv):
         assert forecast(spark, sf001).where("target IS NOT NULL").count() == jobs.read_table(spark, sf001, "users").count()
     root = work_root(spark)
-    for job in ("gbt_cv", "early_stopped_boost"):
+    for job in ("gbt_cv", "early_stopped_boost", "random_forest_cv"):
         scores = spark.read.parquet(f"{root}/{job}/*/cv_rmse").first()
         assert scores["cv_rmse"] < scores["mean_predictor_rmse"]
 
