@@ -11,7 +11,7 @@ from creditcast.operators.cohorts import cohort_deviation
 from creditcast.operators.encoding import target_encode
 from creditcast.operators.monthly import monthly_loan_stats
 from creditcast.operators.quantiles import exact_quantile
-from creditcast.operators.ranking import average_rank_desc, rank_columns
+from creditcast.operators.ranking import _join_ranks, average_rank_desc, rank_columns
 from creditcast.operators.svd import gram_dense, project_dense, top_right_singular_vectors
 from creditcast.operators.trim import keep_between
 from creditcast.plans.ensemble import _mic_from_counts, blend, clip_negative, mic_matrix
@@ -215,3 +215,26 @@ def test_reshape_utilities(spark):
     assert sorted(r["uid"] for r in train.collect()) == [1, 3] and [r["uid"] for r in score.collect()] == [2]
     counts = value_counts(spark.createDataFrame([(1,), (1,), (None,), (3,)], "p INT"), "p").collect()
     assert counts[0]["p"] == 1 and counts[0]["count"] == 2 and len(counts) == 3
+
+
+def test_rows_that_share_a_value_are_ranked_in_many_tasks(spark):
+    # Made-up users: most have 0, the others a value of their own.
+    rows = spark.range(6000).selectExpr("id AS uid", "1 AS month", "greatest(id - 4000, 0) * 1.0D AS x").repartition(4)
+    ranks = rank_columns(rows, ["uid", "month"], "month", ["x"])
+    got = {r["uid"]: r["x_rank"] for r in ranks.collect()}
+    assert got == {u: 6000.0 - u if u > 4000 else 4000.0 for u in range(6000)}
+
+    stacked = rows.select("uid", "month", F.col("x").alias("value"))
+    counts = stacked.groupBy("month", "value").agg(F.count("*").alias("n_ties"), F.first("value").alias("rank"))
+    joined = _join_ranks(stacked, counts.withColumn("n_group", F.lit(6000)), ["month", "value"])
+    assert joined.where("rank IS NULL").count() == 0
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        tasks = joined.where("value = 0").select("rank", F.spark_partition_id()).distinct().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks == 4
