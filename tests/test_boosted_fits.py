@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditcast import jobs
 from creditcast.config import DEFAULT
-from creditcast.operators.trees import Boosting, Forest, TreeModel, boost, grow_forest
+from creditcast.operators.trees import Boosting, Forest, TreeModel, _Table, boost, grow_forest
 from creditcast.plans.backtest import backtest, known_by
 from creditcast.plans.boosted_fits import Fit, fold_forecast, grid_search, learn_fits, pack_rows, predict_parts, split_importance
 from creditcast.sources.workspace import work_root
@@ -31,6 +31,20 @@ def planted(spark):
     return spark.createDataFrame(rows, "uid long, month date, part int, label double, a double, b double, c double, d double")
 
 
+def test_features_of_one_cohort_are_added_up_together():
+    draw = np.random.default_rng(11)
+    cohort = draw.integers(0, 40, 20_000)
+    binned = np.stack([draw.permutation(64)[cohort % k] for k in range(2, 40)] + [draw.integers(0, 64, 20_000) for _ in range(2)], 1)
+    table = _Table(binned.astype(np.uint8))
+    assert len(table.groups) <= 3
+    columns, weights, node = np.array([1, 5, 30, 38, 39]), draw.integers(0, 1000, 20_000).astype(float), draw.integers(0, 2, 20_000)
+    rows = [np.flatnonzero(node == i) for i in range(2)]
+    sums = table.of(columns).add_up(rows, [weights[r] for r in rows])
+    for i in range(2):
+        for at, column in enumerate(columns):
+            assert (sums[i, at] == np.bincount(binned[rows[i], column], weights[rows[i]], table.width)).all()
+
+
 def test_best_split_equals_trying_every_cut():
     draw = np.random.default_rng(3)
     binned = draw.integers(0, 9, (60, 4)).astype(np.uint8)
