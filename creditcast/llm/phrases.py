@@ -233,8 +233,13 @@ def _count_candidates(texts: DataFrame, marks: Marks) -> DataFrame:
         held, size = [], 0
 
         def summed() -> pa.RecordBatch:
-            hashes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int32))], names=["hash", "n"])
+            # Sorted in place: these are the task's largest arrays, and copies would double its memory.
+            hashes = np.concatenate(held)
+            held.clear()
+            hashes.sort()
+            first = np.flatnonzero(np.concatenate([hashes[:1] == hashes[:1], hashes[1:] != hashes[:-1]]))
+            n = np.diff(first, append=len(hashes)).astype(np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(n)], names=["hash", "n"])
 
         for lang, part in _stretches(batches):
             windows = list(_windows(part, lang, range(1, LONGEST + 1)))
@@ -243,7 +248,7 @@ def _count_candidates(texts: DataFrame, marks: Marks) -> DataFrame:
                 size += len(held[-1])
             if size > 4 * HELD_PHRASES:
                 yield summed()
-                held, size = [], 0
+                size = 0
         if held:
             yield summed()
 
