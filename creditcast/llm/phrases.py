@@ -41,6 +41,7 @@ MARK_BITS = 27
 SAMPLE_SHARE = 0.2
 #: Distinct phrases that a task holds before it hands their counts on.
 HELD_PHRASES = 1 << 20
+SENT_ROWS = 1 << 16
 #: Each byte in lower case, stops as line ends.
 _PLAIN = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(STOPS.encode(), b"\n" * len(STOPS))), np.uint8)
 WORDS = "lang string, key binary, n long, mark long, word string"
@@ -232,14 +233,18 @@ def _count_candidates(texts: DataFrame, marks: Marks) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def summed() -> pa.RecordBatch:
+        def summed() -> Iterator[pa.RecordBatch]:
             # Sorted in place: these are the task's largest arrays, and copies would double its memory.
             hashes = np.concatenate(held)
             held.clear()
             hashes.sort()
             first = np.flatnonzero(np.concatenate([hashes[:1] == hashes[:1], hashes[1:] != hashes[:-1]]))
             n = np.diff(first, append=len(hashes)).astype(np.int32)
-            return pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(n)], names=["hash", "n"])
+            # In small batches, as Spark holds a whole one outside its heap.
+            for at in range(0, len(first), SENT_ROWS):
+                part = slice(at, at + SENT_ROWS)
+                columns = [pa.array(hashes[first[part]].view(np.int64)), pa.array(n[part])]
+                yield pa.RecordBatch.from_arrays(columns, names=["hash", "n"])
 
         for lang, part in _stretches(batches):
             windows = list(_windows(part, lang, range(1, LONGEST + 1)))
@@ -247,10 +252,10 @@ def _count_candidates(texts: DataFrame, marks: Marks) -> DataFrame:
                 held.append(found.hashes[chosen])
                 size += len(held[-1])
             if size > 4 * HELD_PHRASES:
-                yield summed()
+                yield from summed()
                 size = 0
         if held:
-            yield summed()
+            yield from summed()
 
     return texts.mapInArrow(count, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n"))
 
