@@ -41,6 +41,7 @@ MARK_BITS = 27
 SAMPLE_SHARE = 0.2
 #: Distinct phrases that a task holds before it hands their counts on.
 HELD_PHRASES = 1 << 20
+#: Rows that a task hands on at once; Spark holds each batch outside its heap.
 SENT_ROWS = 1 << 16
 #: Each byte in lower case, stops as line ends.
 _PLAIN = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(STOPS.encode(), b"\n" * len(STOPS))), np.uint8)
@@ -165,7 +166,9 @@ class _Counts:
         """All that is held, each phrase once."""
         if not self.size:
             return
-        hashes, n, words, length, lang, texts = (np.concatenate(column) for column in zip(*self.held))
+        # Each column's pieces are released once they are joined.
+        columns, self.held, self.size = [*zip(*self.held)], [], 0
+        hashes, n, words, length, lang, texts = (np.concatenate(columns.pop(0)) for _ in range(len(columns)))
         distinct, first, group = np.unique(hashes, return_index=True, return_inverse=True)
         spelled = []
         if texts[0] is not None:
@@ -173,7 +176,7 @@ class _Counts:
         words, length = words[first], length[first]
         ends = np.concatenate([[0], np.cumsum(8 * length)]).astype(np.int32)
         data = words[np.arange(LONGEST) < length[:, None]]
-        yield pa.RecordBatch.from_arrays(
+        batch = pa.RecordBatch.from_arrays(
             [
                 pa.array(self.langs, pa.string()).take(pa.array(lang[first])),
                 pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data)]),
@@ -182,7 +185,9 @@ class _Counts:
             ],
             names=["lang", "key", "n", "mark", "word"][: 3 + len(spelled)],
         )
-        self.langs, self.held, self.size = [], [], 0
+        self.langs = []
+        for at in range(0, len(batch), SENT_ROWS):
+            yield batch.slice(at, SENT_ROWS)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, WordStretch]]:
@@ -240,7 +245,6 @@ def _count_candidates(texts: DataFrame, marks: Marks) -> DataFrame:
             hashes.sort()
             first = np.flatnonzero(np.concatenate([hashes[:1] == hashes[:1], hashes[1:] != hashes[:-1]]))
             n = np.diff(first, append=len(hashes)).astype(np.int32)
-            # In small batches, as Spark holds a whole one outside its heap.
             for at in range(0, len(first), SENT_ROWS):
                 part = slice(at, at + SENT_ROWS)
                 columns = [pa.array(hashes[first[part]].view(np.int64)), pa.array(n[part])]
