@@ -10,7 +10,9 @@ from creditcast import jobs
 from creditcast.config import DEFAULT
 from creditcast.operators.trees import Boosting, Forest, TreeModel, _Table, boost, grow_forest
 from creditcast.plans.backtest import backtest, known_by
-from creditcast.plans.boosted_fits import Fit, fold_forecast, grid_search, learn_fits, pack_rows, predict_parts, split_importance
+from creditcast.plans.boosted_fits import (
+    BINS, Fit, _edges, fold_forecast, grid_search, learn_fits, model_rows, pack_rows, predict_parts, split_importance,
+)
 from creditcast.sources.workspace import work_root
 from tests.helpers import sources
 
@@ -129,6 +131,24 @@ def test_grid_search_finds_the_better_setting_and_predicts_unseen_rows(planted,
     assert np.mean((np.array([got[i] for i in range(800, 900)]) - truth) ** 2) < 0.3 * truth.var()
 
 
+def test_bins_hold_equal_shares_of_all_rows(spark):
+    rows = spark.range(0, 100_000, 1, 2).select(F.array(F.pow(F.col("id") % 50_021, 2).cast("double"), F.lit(None), F.col("id") % 3).alias("x"))
+    squares, missing, few = _edges(rows, 3)
+    values = np.sort((np.arange(100_000) % 50_021) ** 2.0)
+    assert len(squares) == BINS - 1 and missing.tolist() == [0] and few.tolist() == [0, 1, 2]
+    assert np.abs(np.searchsorted(values, squares) / len(values) - np.arange(1, BINS) / BINS).max() < 1 / 1000
+
+
+def test_model_rows_are_stored_with_their_fold(spark, sf0001):
+    rows, features = model_rows(jobs.read_sources(spark, sf0001), "early_stopped", "shuffled", 10)
+    # Joined again at each reading, all columns would be shuffled each time.
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+    users = jobs.read_table(spark, sf0001, "users").count()
+    assert sizes.pop(10) == users and sum(sizes.values()) == 3 * users and max(sizes.values()) - min(sizes.values()) <= 1
+    assert {"cate_0", "pid_param_0"} <= set(features) and "fold" not in features
+
+
 def test_predictions_do_not_depend_on_the_layout_of_rows(planted):
     fit = [Fit(Boosting(10, 0.2, 3), (0, 1), (2,))]
 
