@@ -1,6 +1,9 @@
 """Ranges of training features, and which of them are constant."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from creditcast import jobs
 from creditcast.plans.features import constant_columns, feature_ranges
@@ -16,6 +19,16 @@ def test_feature_ranges_name_constant_columns(spark):
     assert constant_columns(table, table.columns) == ["b", "c", "d"]
 
 
+def test_feature_ranges_read_all_columns_as_one(spark):
+    table = spark.createDataFrame([(1.0, float("nan"), float("nan")), (2.0, 5.0, None)], "a double, b double, c double")
+    ranges = feature_ranges(table, table.columns)
+    # An aggregate with two expressions per column took several times as long.
+    assert "min(a" not in ranges._jdf.queryExecution().optimizedPlan().toString()
+    b, c = (ranges.where(F.col("feature") == name).first() for name in "bc")
+    assert b["min_value"] == 5 and math.isnan(b["max_value"]) and not b["constant"]
+    assert math.isnan(c["min_value"]) and math.isnan(c["max_value"])
+
+
 def test_constant_feature_scan_equals_the_table_s_own_ranges(spark, sf0001):
     scan = jobs.constant_feature_scan(spark, sf0001).toPandas().set_index("feature")
     table = jobs.build_training_table(spark, sf0001).where("month < date'2016-11-01'").toPandas()
