@@ -219,15 +219,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         "classes",
     )
     members = signatures.join(classes, F.col("doc_id") == F.col("class_id"), "left_semi").select(
-        "doc_id", "n_shingles", "bits", F.explode("bands").alias("band")
+        "doc_id", "n_shingles", F.explode("bands").alias("band")
     )
     hubs = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last")
-    shared = stored(members.join(hubs.select("band", "hub"), "band"), "shared_bands")
+    shared = stored(members.join(hubs.select("band", "hub"), "band").select("hub", "doc_id", "n_shingles"), "shared_bands")
     likely = percent / 100 - MARGIN
 
-    spokes = shared.filter("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), "bits").distinct()
-    hub_bits = shared.filter("doc_id = hub").select(F.col("hub").alias("a"), F.col("bits").alias("hub_bits")).distinct()
-    pairs = spokes.join(hub_bits, "a").filter(estimated_similarity(F.col("bits"), F.col("hub_bits")) >= likely)
+    # A document has many bands, so its bits join the distinct pairs and not each band.
+    spokes = shared.filter("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    bits, hub_bits = (signatures.select(F.col("doc_id").alias(c), F.col("bits").alias(f"{c}_bits")).distinct() for c in "ba")
+    pairs = spokes.join(bits, "b").join(hub_bits, "a").filter(
+        estimated_similarity(F.col("b_bits"), F.col("a_bits")) >= likely
+    )
     wanted = stored(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "shared_texts")
     links = stored(confirmed_links(pairs.select("a", "b"), wanted, shingle_words, percent), "links")
 
