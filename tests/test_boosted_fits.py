@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from creditcast import jobs
 from creditcast.config import DEFAULT
 from creditcast.operators.trees import Boosting, Forest, TreeModel, _Table, boost, grow_forest
+from creditcast.plans import boosted_fits
 from creditcast.plans.backtest import backtest, known_by
 from creditcast.plans.boosted_fits import (
     BINS, Fit, _edges, fold_forecast, grid_search, learn_fits, model_rows, pack_rows, predict_parts, split_importance,
 )
-from creditcast.sources.workspace import work_root
+from creditcast.sources.workspace import materialize, work_root
 from tests.helpers import sources
 
 
@@ -182,6 +183,16 @@ def test_folds_beat_the_mean_and_the_planted_feature_splits_most(planted, block_
     assert min(importance["a"], importance["b"]) > importance["d"]
 
 
+def test_rows_are_scored_once_and_only_for_predictions(planted, monkeypatch):
+    kept = []
+    monkeypatch.setattr(boosted_fits, "materialize", lambda df: kept.append(df.columns) or materialize(df))
+    result = fold_forecast(planted, list("abcd"), Boosting(5, 0.2, 3), 3, clip=True)
+    assert split_importance(result.models, result.features).count() == 4
+    assert not any("predict" in columns for columns in kept)
+    assert result.predictions.count() == 100 and result.fold_report.count() == 3
+    assert sum("predict" in columns for columns in kept) == 1
+
+
 def test_later_events_change_no_earlier_prediction(spark):
     # Made-up borrowers: every third one borrows more each month.
     users = [(u, 20 + 5 * (u % 4), 1 + u % 2, date(2015, 9, 1), 5000.0) for u in range(60)]
